@@ -86,19 +86,24 @@ def candidates(export: DataFrame, changes_once: DataFrame) -> DataFrame:
 
 
 def revision_order() -> F.Column:
-    """Sort key of candidates: generation, _rev, feed over export, later seq."""
-    return F.struct("generation", "_rev", "from_feed", F.coalesce("seq", F.lit(-1)).alias("seq"))
+    """Sort key of candidates: generation, _rev, feed over export, later seq.
+
+    Among export rows holding the same revision the smallest ``row_id``
+    wins, so the choice never depends on row order.
+    """
+    return F.struct("generation", "_rev", "from_feed", F.coalesce("seq", F.lit(-1)).alias("seq"),
+                    (-F.coalesce("row_id", F.lit(0))).alias("row_rank"))
 
 
 def merge_revisions(cands: DataFrame) -> DataFrame:
     """Winning revision per ``_id``, tombstones kept.
 
     Columns: _id, _rev, generation, docName, text, deleted, updated_at,
-    from_feed, seq, deleted_before. ``max_by`` is aggregated partially, so a
+    from_feed, seq, row_id, deleted_before. ``max_by`` is aggregated partially, so a
     document edited very often does not gather its history in one task.
     """
     payload = F.struct("_rev", "generation", "docName", "text", "deleted",
-                       "updated_at", "from_feed", "seq")
+                       "updated_at", "from_feed", "seq", "row_id")
     merged = cands.groupBy("_id").agg(
         F.max_by(payload, revision_order()).alias("w"),
         F.bool_or("deleted").alias("deleted_before"))

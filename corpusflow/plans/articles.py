@@ -396,3 +396,242 @@ def articles_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each export row as the stored JSON document; null fields left out."""
     rows = articles(spark, base_dir, ["row_id", "_id", "_rev", "docName", "text"], spread_rows=False)
     return rows.select("row_id", F.to_json(F.struct("_id", "_rev", "docName", "text")).alias("doc_json"))
+
+
+# --- output documents --------------------------------------------------------------
+
+DEFAULT_RUN_ID = "corpusflow"
+
+
+def vector_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names of the output vector documents (rows with a term; null kept)."""
+    return article_bags(spark, base_dir).select("docName").distinct()
+
+
+def assign_doc_ids(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """A stable ``_id`` per output document, derived from run id and name."""
+    from corpusflow.operators.documents import assign_ids
+    return assign_ids(vector_names(spark, base_dir), run_id).select("docName", "_id")
+
+
+def bucketed_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents numbered by name and dealt round-robin into 19 buckets."""
+    from corpusflow.operators.documents import bucketed
+    return bucketed(vector_names(spark, base_dir)).select("docName", "doc_index", "bucket")
+
+
+def bulk_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vector documents packed into bulk-insert payloads of at most 100."""
+    from corpusflow.operators.documents import bulk_payloads as pack
+    return pack(vectors_json(spark, base_dir))
+
+
+def tfidf_articles_to_vectors(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write the name vectors as a new version of a vector table; read it back."""
+    from corpusflow.session import new_dir
+    from corpusflow.sources.versioned import read_latest, write_version
+    target = table_dir or new_dir(spark, "vector-table")
+    write_version(name_vectors(spark, base_dir), target)
+    return read_latest(spark, target)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+# Independent formulations of the jobs above over the same tables, used by the
+# tests. Terms: lowercase A-Z with translate(), then maximal runs of 3+ ASCII
+# letters or digits; words: maximal runs of ASCII letters, digits and '_'.
+
+SQL_TERMS = ("regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', "
+             "'abcdefghijklmnopqrstuvwxyz'), '[a-z0-9]{3,}')")
+SQL_WORDS = "regexp_extract_all(coalesce(text, ''), '[A-Za-z0-9_]+')"
+
+SQL_ARTICLE_BAGS = f"""
+WITH tok AS (SELECT row_id, docName, unnest({SQL_TERMS}) AS term FROM articles),
+bags AS (SELECT row_id, docName, term, count(*) AS n FROM tok GROUP BY ALL),
+totals AS (SELECT row_id, sum(n) AS total FROM bags GROUP BY row_id),
+dfs AS (SELECT term, count(*) AS df FROM bags GROUP BY term)
+"""
+
+TFIDF_SCORES_SQL = SQL_ARTICLE_BAGS + """
+SELECT row_id, docName, term, ((n::DOUBLE / total::DOUBLE) * 18828.0) / df::DOUBLE AS score
+FROM bags JOIN totals USING (row_id) JOIN dfs USING (term)
+"""
+
+TFIDF_SCORES_COUNTED_SQL = SQL_ARTICLE_BAGS + """
+SELECT row_id, docName, term,
+       ((n::DOUBLE / total::DOUBLE) * (SELECT count(*) FROM articles)::DOUBLE) / df::DOUBLE AS score
+FROM bags JOIN totals USING (row_id) JOIN dfs USING (term)
+"""
+
+TERM_TOKENS_SQL = f"""
+SELECT row_id, (generate_subscripts(t, 1) - 1)::BIGINT AS position, unnest(t) AS term
+FROM (SELECT row_id, {SQL_TERMS} AS t FROM articles)
+"""
+
+WORD_TOKENS_SQL = f"""
+SELECT row_id, (generate_subscripts(w, 1) - 1)::BIGINT AS position, unnest(w) AS word
+FROM (SELECT row_id, {SQL_WORDS} AS w FROM articles)
+"""
+
+TERM_COUNTS_SQL = SQL_ARTICLE_BAGS + "SELECT row_id, docName, term, n FROM bags"
+
+TERM_FREQUENCY_SQL = SQL_ARTICLE_BAGS + """
+SELECT row_id, docName, term, n::DOUBLE / total::DOUBLE AS tf FROM bags JOIN totals USING (row_id)
+"""
+
+DOC_FREQUENCY_SQL = SQL_ARTICLE_BAGS + "SELECT term, df FROM dfs"
+
+DOC_LENGTHS_SQL = f"""
+SELECT row_id, docName, len({SQL_TERMS})::BIGINT AS total,
+       len(list_distinct({SQL_TERMS}))::BIGINT AS distinct_terms
+FROM articles
+"""
+
+CORPUS_SIZE_SQL = """
+SELECT count(*) AS records,
+       count(*) FILTER (WHERE regexp_matches(coalesce(text, ''), '[A-Za-z0-9]{3}')) AS with_terms,
+       count(DISTINCT docName) AS distinct_names, 18828::BIGINT AS reference_size
+FROM articles
+"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS frequency FROM (SELECT unnest({SQL_WORDS}) AS word FROM articles) GROUP BY word
+"""
+
+TOP_TERMS_BY_DF_SQL = SQL_ARTICLE_BAGS + """
+SELECT row_number() OVER (ORDER BY df DESC, term)::INTEGER AS rank, term, df,
+       df::DOUBLE / (SELECT count(*) FROM articles)::DOUBLE AS share
+FROM dfs ORDER BY df DESC, term LIMIT 100
+"""
+
+TOP_TERMS_PER_NAME_SQL = SQL_ARTICLE_BAGS + """,
+scores AS (SELECT docName, term, ((n::DOUBLE / total::DOUBLE) * 18828.0) / df::DOUBLE AS score
+           FROM bags JOIN totals USING (row_id) JOIN dfs USING (term)),
+ranked AS (SELECT docName, row_number() OVER (PARTITION BY docName ORDER BY score DESC, term)::INTEGER AS rank,
+                  term, score FROM scores)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+SQL_GROUP = ("CASE WHEN strpos(docName, '/') > 1 THEN substr(docName, 1, strpos(docName, '/') - 1) END")
+
+GROUP_TERM_PROFILE_SQL = SQL_ARTICLE_BAGS + f""",
+scores AS (SELECT {SQL_GROUP} AS group_name, term,
+                  ((n::DOUBLE / total::DOUBLE) * 18828.0) / df::DOUBLE AS score
+           FROM bags JOIN totals USING (row_id) JOIN dfs USING (term)),
+per_term AS (SELECT group_name, term, sum(score) AS total_score, count(*) AS rows_with_term
+             FROM scores WHERE group_name IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT group_name,
+                  row_number() OVER (PARTITION BY group_name ORDER BY total_score DESC, term)::INTEGER AS rank,
+                  term, total_score, rows_with_term FROM per_term)
+SELECT * FROM ranked WHERE rank <= 20
+"""
+
+GROUP_TFIDF_SQL = SQL_ARTICLE_BAGS + f""",
+g AS (SELECT {SQL_GROUP} AS group_name, term, sum(n) AS n FROM bags
+      WHERE {SQL_GROUP} IS NOT NULL GROUP BY ALL),
+gt AS (SELECT group_name, sum(n) AS total FROM g GROUP BY ALL),
+gdf AS (SELECT term, count(*) AS df FROM g GROUP BY ALL)
+SELECT group_name, term, n::BIGINT AS n,
+       ((n::DOUBLE / total::DOUBLE) * (SELECT count(DISTINCT group_name) FROM g)::DOUBLE) / df::DOUBLE AS score
+FROM g JOIN gt USING (group_name) JOIN gdf USING (term)
+"""
+
+LENGTH_HISTOGRAM_SQL = f"""
+WITH t AS (SELECT len({SQL_TERMS}) AS total FROM articles),
+b AS (SELECT total, CASE WHEN total = 0 THEN 0 ELSE floor(log2(total))::INTEGER + 1 END AS bucket FROM t)
+SELECT bucket::INTEGER AS bucket,
+       (CASE WHEN bucket = 0 THEN 0 ELSE 2 ** (bucket - 1) END)::BIGINT AS lower,
+       count(*) AS rows, sum(total)::BIGINT AS terms
+FROM b GROUP BY bucket
+"""
+
+DAILY_NEW_TERMS_SQL = f"""
+WITH r AS (SELECT (stored_at AT TIME ZONE 'UTC')::DATE AS day, text FROM articles),
+per_day AS (SELECT day, count(*) AS rows FROM r GROUP BY day),
+first AS (SELECT term, min(day) AS day FROM (SELECT day, unnest({SQL_TERMS}) AS term FROM r) GROUP BY term),
+new AS (SELECT day, count(*) AS new_terms FROM first GROUP BY day)
+SELECT day, rows, coalesce(new_terms, 0) AS new_terms,
+       sum(coalesce(new_terms, 0)) OVER (ORDER BY day)::BIGINT AS vocabulary
+FROM per_day LEFT JOIN new USING (day)
+"""
+
+NAME_VECTOR_SIZES_SQL = SQL_ARTICLE_BAGS + """
+SELECT docName, count(DISTINCT row_id) AS records, count(*) AS entries,
+       count(DISTINCT term) AS distinct_terms, count(*) - count(DISTINCT term) AS repeated_entries
+FROM bags GROUP BY docName
+"""
+
+APPROX_DOC_FREQUENCY_SQL = SQL_ARTICLE_BAGS + """
+SELECT term, count(DISTINCT docName) AS names FROM bags GROUP BY term
+"""
+
+APPROX_VOCABULARY_SIZE_SQL = f"""
+SELECT (SELECT count(DISTINCT t) FROM (SELECT unnest({SQL_TERMS}) AS t FROM articles)) AS distinct_terms,
+       (SELECT count(DISTINCT w) FROM (SELECT unnest({SQL_WORDS}) AS w FROM articles)) AS distinct_words
+"""
+
+INVALID_ARTICLES_SQL = """
+SELECT row_id, reason FROM (
+  SELECT row_id, CASE
+    WHEN text IS NULL THEN 'null_text'
+    WHEN regexp_matches(text, '^[ \\t\\n\\x0B\\f\\r]*$') THEN 'blank_text'
+    WHEN NOT regexp_matches(text, '[A-Za-z0-9]{3}') THEN 'no_terms'
+    WHEN docName IS NULL THEN 'null_name'
+    WHEN regexp_matches(docName, '^[ \\t\\n\\x0B\\f\\r]*$') THEN 'blank_name'
+    WHEN regexp_matches(docName, '^[ \\t\\n\\x0B\\f\\r]|[ \\t\\n\\x0B\\f\\r]$') THEN 'padded_name'
+  END AS reason FROM articles) WHERE reason IS NOT NULL
+"""
+
+NAME_VARIANTS_SQL = """
+SELECT normal_name, count(DISTINCT docName) AS variants, count(*) AS rows FROM (
+  SELECT docName, translate(regexp_replace(docName, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g'),
+                            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS normal_name
+  FROM articles WHERE docName IS NOT NULL)
+GROUP BY normal_name HAVING count(DISTINCT docName) >= 2
+"""
+
+SHARED_NAME_CONFLICTS_SQL = """
+SELECT docName, count(*) AS rows,
+       count(DISTINCT text) + max(CASE WHEN text IS NULL THEN 1 ELSE 0 END) AS distinct_texts,
+       count(DISTINCT _id) AS distinct_ids
+FROM articles WHERE docName IS NOT NULL GROUP BY docName
+HAVING count(DISTINCT text) + max(CASE WHEN text IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+DUPLICATE_TEXTS_SQL = """
+WITH r AS (SELECT row_id, _id, text FROM articles
+           WHERE text IS NOT NULL AND NOT regexp_matches(text, '^[ \\t\\n\\x0B\\f\\r]*$')),
+g AS (SELECT text, min(row_id) AS first_row_id, count(*) AS copies, count(DISTINCT _id) AS distinct_ids
+      FROM r GROUP BY text HAVING count(*) >= 2)
+SELECT row_id, first_row_id, copies, distinct_ids FROM r JOIN g USING (text)
+"""
+
+EXPORT_DUPLICATES_SQL = """
+SELECT _id, _rev, count(*) AS rows, min(row_id) AS first_row_id,
+       count(DISTINCT (docName, text, key_json)) = 1 AS same_content
+FROM articles GROUP BY _id, _rev HAVING count(*) >= 2
+"""
+
+ARTICLE_KEYS_SQL = """
+WITH k AS (SELECT row_id, key_json, CASE WHEN json_valid(key_json) THEN json_type(key_json::JSON) END AS t
+           FROM articles)
+SELECT row_id,
+       CASE WHEN t IS NULL THEN 'invalid' WHEN t = 'NULL' THEN 'null' WHEN t = 'VARCHAR' THEN 'string'
+            WHEN t = 'BOOLEAN' THEN 'boolean' WHEN t = 'ARRAY' THEN 'array' WHEN t = 'OBJECT' THEN 'object'
+            ELSE 'number' END AS key_type,
+       CASE WHEN t = 'VARCHAR' THEN key_json::JSON ->> '$' END AS key_string,
+       CASE WHEN t IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN (key_json::JSON ->> '$')::DOUBLE END AS key_number,
+       CASE WHEN t = 'ARRAY' THEN json_array_length(key_json::JSON)::INTEGER END AS key_items
+FROM k
+"""
+
+TERM_COOCCURRENCE_SQL = SQL_ARTICLE_BAGS + """,
+f AS (SELECT b.row_id, b.term FROM bags b JOIN dfs USING (term) WHERE df >= 50)
+SELECT a.term AS term_a, c.term AS term_b, count(*) AS rows,
+       (SELECT df FROM dfs WHERE dfs.term = a.term) AS df_a, (SELECT df FROM dfs WHERE dfs.term = c.term) AS df_b
+FROM f a JOIN f c ON a.row_id = c.row_id AND a.term < c.term
+GROUP BY a.term, c.term HAVING count(*) >= 50
+"""
+
+BUCKET_SIZES_SQL = SQL_ARTICLE_BAGS + """
+SELECT count(DISTINCT docName) + max(CASE WHEN docName IS NULL THEN 1 ELSE 0 END) AS documents FROM bags
+"""

@@ -99,3 +99,79 @@ def stale_changes(spark: SparkSession, base_dir: str) -> DataFrame:
              .withColumn("known_generation", F.greatest("_export_gen", "_feed_gen")))
     return (known.where(F.col("generation") < F.col("known_generation"))
             .select("seq", "_id", "_rev", "generation", "known_generation"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+SQL_FEED_ONCE = """
+WITH once AS (SELECT seq, any_value(_id) AS _id, any_value(_rev) AS _rev, any_value(docName) AS docName,
+                     any_value(text) AS text, any_value(deleted) AS deleted,
+                     any_value(changed_at) AS changed_at, count(*) AS deliveries
+              FROM article_changes GROUP BY seq)
+"""
+
+SQL_GEN = "TRY_CAST(regexp_extract(_rev, '^([0-9]+)-', 1) AS BIGINT)"
+
+CHANGE_FEED_ONCE_SQL = SQL_FEED_ONCE + "SELECT * FROM once"
+
+DOCUMENT_ACTIVITY_SQL = SQL_FEED_ONCE + f"""
+SELECT _id, count(*) AS changes, count(*) FILTER (WHERE deleted) AS deletions,
+       count(DISTINCT _rev) AS revisions, max({SQL_GEN}) AS max_generation,
+       min(changed_at) AS first_change, max(changed_at) AS last_change,
+       (sum(deliveries) - count(*))::BIGINT AS redeliveries
+FROM once GROUP BY _id
+"""
+
+LATE_CHANGES_SQL = SQL_FEED_ONCE + """,
+s AS (SELECT seq, _id, changed_at,
+             max(changed_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_max
+      FROM once)
+SELECT seq, _id, changed_at, seen_max,
+       floor((epoch_us(seen_max) - epoch_us(changed_at)) / 1000000)::BIGINT AS lateness_seconds
+FROM s WHERE changed_at < seen_max - INTERVAL 1 HOUR
+"""
+
+SQL_CANDIDATES = SQL_FEED_ONCE + f""",
+cand AS (
+  SELECT _id, _rev, docName, text, false AS deleted, stored_at AS updated_at, false AS from_feed,
+         -1::BIGINT AS seq, row_id FROM articles
+  UNION ALL
+  SELECT _id, _rev, docName, text, deleted, changed_at, true, seq, NULL FROM once),
+ranked AS (SELECT *, {SQL_GEN} AS generation,
+                  bool_or(deleted) OVER (PARTITION BY _id) AS deleted_before,
+                  row_number() OVER (PARTITION BY _id ORDER BY {SQL_GEN} DESC NULLS LAST, _rev DESC,
+                                     from_feed DESC, seq DESC, row_id ASC) AS rn
+           FROM cand)
+"""
+
+CURRENT_ARTICLES_SQL = SQL_CANDIDATES + """
+SELECT _id, _rev, docName, text, deleted_before, updated_at FROM ranked WHERE rn = 1 AND NOT deleted
+"""
+
+DELETED_ARTICLES_SQL = SQL_FEED_ONCE + f""",
+revs AS (SELECT _id, _rev FROM articles UNION ALL SELECT _id, _rev FROM once),
+win AS (SELECT _id, arg_max(_rev, ({SQL_GEN}, _rev)) AS _rev FROM revs GROUP BY _id),
+del AS (SELECT o._id, arg_min(o.seq, o.seq) AS deleted_seq, arg_min(o.changed_at, o.seq) AS deleted_at
+        FROM once o JOIN win w ON o._id = w._id AND o._rev = w._rev WHERE o.deleted GROUP BY o._id)
+SELECT a.row_id, a._id, a.docName, d.deleted_seq, d.deleted_at FROM articles a JOIN del d USING (_id)
+"""
+
+REVISION_CONFLICTS_SQL = SQL_FEED_ONCE + f""",
+revs AS (SELECT _id, _rev, bool_or(deleted) AS deleted FROM (
+           SELECT _id, _rev, false AS deleted FROM articles UNION ALL SELECT _id, _rev, deleted FROM once)
+         GROUP BY _id, _rev),
+g AS (SELECT *, {SQL_GEN} AS generation FROM revs),
+top AS (SELECT _id, max(generation) AS generation FROM g GROUP BY _id)
+SELECT _id, generation, count(*) AS revisions, max(_rev) AS winner, bool_or(deleted) AS any_deleted
+FROM g JOIN top USING (_id, generation) GROUP BY _id, generation HAVING count(*) >= 2
+"""
+
+STALE_CHANGES_SQL = SQL_FEED_ONCE + f""",
+c AS (SELECT seq, _id, _rev, {SQL_GEN} AS generation FROM once),
+k AS (SELECT *, max(generation) OVER (PARTITION BY _id ORDER BY seq
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS feed_gen FROM c),
+e AS (SELECT _id, max({SQL_GEN}) AS export_gen FROM articles GROUP BY _id),
+j AS (SELECT k.*, greatest(coalesce(feed_gen, export_gen), coalesce(export_gen, feed_gen)) AS known_generation
+      FROM k LEFT JOIN e USING (_id))
+SELECT seq, _id, _rev, generation, known_generation FROM j WHERE generation < known_generation
+"""

@@ -112,3 +112,53 @@ def repeated_lines(spark: SparkSession, base_dir: str, min_files: int = 5) -> Da
     return (rows.groupBy("line")
             .agg(F.count_distinct("path").alias("files"), F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("files") >= min_files))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+WORD_COUNT_LINES_SQL = """
+SELECT word, count(*) AS frequency
+FROM (SELECT unnest(regexp_extract_all(value, '[A-Za-z0-9_]+')) AS word FROM text_lines) GROUP BY word
+"""
+
+WORD_COUNT_PER_FILE_SQL = """
+SELECT path, word, count(*) AS frequency
+FROM (SELECT path, unnest(regexp_extract_all(value, '[A-Za-z0-9_]+')) AS word FROM text_lines)
+GROUP BY path, word
+"""
+
+WORD_FREQUENCY_JSON_SQL = """
+SELECT word, json_object('word', word, 'frequency', frequency)::VARCHAR AS record_json FROM (
+  SELECT word, count(*) AS frequency
+  FROM (SELECT unnest(regexp_extract_all(value, '[A-Za-z0-9_]+')) AS word FROM text_lines) GROUP BY word)
+"""
+
+WHOLE_FILE_TEXT_SQL = """
+SELECT path, string_agg(value, chr(10) ORDER BY line_no) AS text, count(*) AS n_lines,
+       length(string_agg(value, chr(10) ORDER BY line_no))::BIGINT AS n_chars
+FROM (SELECT DISTINCT path, line_no, value FROM text_lines) GROUP BY path
+"""
+
+DUPLICATE_FILES_SQL = """
+WITH f AS (SELECT path, string_agg(value, chr(10) ORDER BY line_no) AS text
+           FROM (SELECT DISTINCT path, line_no, value FROM text_lines) GROUP BY path),
+g AS (SELECT text, min(path) AS first_path, count(*) AS copies FROM f GROUP BY text HAVING count(*) >= 2)
+SELECT path, first_path, copies FROM f JOIN g USING (text)
+"""
+
+TFIDF_TEXT_FILES_SQL = """
+WITH tok AS (SELECT path, unnest(regexp_extract_all(translate(value, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+               'abcdefghijklmnopqrstuvwxyz'), '[a-z0-9]{3,}')) AS term FROM text_lines),
+bags AS (SELECT path, term, count(*) AS n FROM tok GROUP BY ALL),
+totals AS (SELECT path, sum(n) AS total FROM bags GROUP BY path),
+dfs AS (SELECT term, count(*) AS df FROM bags GROUP BY term)
+SELECT path, term,
+       ((n::DOUBLE / total::DOUBLE) * (SELECT count(DISTINCT path) FROM text_lines)::DOUBLE) / df::DOUBLE AS score
+FROM bags JOIN totals USING (path) JOIN dfs USING (term)
+"""
+
+REPEATED_LINES_SQL = """
+SELECT line, count(DISTINCT path) AS files, count(*) AS occurrences
+FROM (SELECT path, regexp_replace(value, '^[ \\t\\r]+|[ \\t\\r]+$', '', 'g') AS line FROM text_lines)
+WHERE line <> '' GROUP BY line HAVING count(DISTINCT path) >= 5
+"""

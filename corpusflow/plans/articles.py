@@ -635,3 +635,19 @@ GROUP BY a.term, c.term HAVING count(*) >= 50
 BUCKET_SIZES_SQL = SQL_ARTICLE_BAGS + """
 SELECT count(DISTINCT docName) + max(CASE WHEN docName IS NULL THEN 1 ELSE 0 END) AS documents FROM bags
 """
+
+
+# --- learning -----------------------------------------------------------------------
+
+def group_classifier(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Predict every row's newsgroup; train on even row ids, save the model."""
+    from corpusflow.operators.learning import train_group_classifier
+    from corpusflow.session import new_dir
+    run = train_group_classifier(_records(spark, base_dir), model_dir or new_dir(spark, "group-classifier"))
+    return run.predictions
+
+
+def article_clusters(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """Cluster export rows by their TF-IDF vectors with k-means."""
+    from corpusflow.operators.learning import cluster_articles
+    return cluster_articles(_records(spark, base_dir), k=k)

@@ -435,6 +435,36 @@ def tfidf_articles_to_vectors(spark: SparkSession, base_dir: str, table_dir: str
     return read_latest(spark, target)
 
 
+# --- similarity ---------------------------------------------------------------
+
+NEAR_DUPLICATE_JACCARD = 0.8
+SIMILAR_COSINE = 0.5
+
+
+def near_duplicate_articles(spark: SparkSession, base_dir: str,
+                            threshold: float = NEAR_DUPLICATE_JACCARD) -> DataFrame:
+    """Pairs of export rows (5+ distinct terms) whose term sets have J >= threshold.
+
+    Exact: prefix filtering finds every such pair, and each is verified.
+    """
+    from corpusflow.operators.similarity import near_duplicate_rows
+    postings = article_scores(spark, base_dir).select("row_id", "term", "df")
+    return near_duplicate_rows(postings, threshold, min_terms=5)
+
+
+def similar_articles_approx(spark: SparkSession, base_dir: str,
+                            threshold: float = SIMILAR_COSINE, k: int = 5) -> DataFrame:
+    """Per export row, its ``k`` most cosine-similar other rows among those with
+    cosine >= ``threshold``, by the TF-IDF vectors of :func:`record_vectors`.
+
+    Rows whose nearest neighbours all lie below the threshold list fewer
+    (or none); every listed cosine is exact and no qualifying pair is missed.
+    """
+    from corpusflow.operators.similarity import nearest_rows
+    scored = article_scores(spark, base_dir).select("row_id", "term", "score", "df")
+    return nearest_rows(scored, threshold, k)
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------------
 # Independent formulations of the jobs above over the same tables, used by the
 # tests. Terms: lowercase A-Z with translate(), then maximal runs of 3+ ASCII
@@ -651,3 +681,24 @@ def article_clusters(spark: SparkSession, base_dir: str, k: int = 20) -> DataFra
     """Cluster export rows by their TF-IDF vectors with k-means."""
     from corpusflow.operators.learning import cluster_articles
     return cluster_articles(_records(spark, base_dir), k=k)
+
+NEAR_DUPLICATE_ARTICLES_SQL = SQL_ARTICLE_BAGS + """,
+sizes AS (SELECT row_id, count(*) AS s FROM bags GROUP BY row_id HAVING count(*) >= 5),
+kept AS (SELECT row_id, term FROM bags WHERE row_id IN (SELECT row_id FROM sizes)),
+shared AS (SELECT a.row_id AS row_id_a, b.row_id AS row_id_b, count(*) AS k
+           FROM kept a JOIN kept b ON a.term = b.term AND a.row_id < b.row_id GROUP BY ALL)
+SELECT row_id_a, row_id_b, k::DOUBLE / (sa.s + sb.s - k)::DOUBLE AS jaccard
+FROM shared JOIN sizes sa ON sa.row_id = row_id_a JOIN sizes sb ON sb.row_id = row_id_b
+WHERE k::DOUBLE / (sa.s + sb.s - k)::DOUBLE >= 0.8
+"""
+
+# Every pair's exact cosine from a full postings self-join (no threshold).
+ARTICLE_COSINES_SQL = SQL_ARTICLE_BAGS + """,
+scores AS (SELECT row_id, term, ((n::DOUBLE / total::DOUBLE) * 18828.0) / df::DOUBLE AS score
+           FROM bags JOIN totals USING (row_id) JOIN dfs USING (term)),
+norms AS (SELECT row_id, sqrt(sum(score * score)) AS norm FROM scores GROUP BY row_id),
+dots AS (SELECT a.row_id AS row_id, b.row_id AS neighbour_id, sum(a.score * b.score) AS dot
+         FROM scores a JOIN scores b ON a.term = b.term AND a.row_id <> b.row_id GROUP BY ALL)
+SELECT row_id, neighbour_id, dot / (na.norm * nb.norm) AS cosine
+FROM dots JOIN norms na USING (row_id) JOIN norms nb ON nb.row_id = neighbour_id
+"""

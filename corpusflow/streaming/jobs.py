@@ -17,7 +17,7 @@ from corpusflow.functions.text import REFERENCE_CORPUS_SIZE
 from corpusflow.operators import feed, tfidf
 from corpusflow.operators.counts import count_words
 from corpusflow.plans import views as view_jobs
-from corpusflow.plans.articles import utc_day
+from corpusflow.plans.articles import SQL_TERMS, utc_day
 from corpusflow.session import new_dir
 from corpusflow.sources import views
 from corpusflow.sources.tables import read_table
@@ -242,6 +242,24 @@ def incremental_tfidf_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return live_vectors(live_articles(spark, export, out))
 
 
+# --- reference SQL (DuckDB) ------------------------------------------------------
+# Batch formulations of the streams' final results, used by the tests.
+
+HOURLY_CHANGE_COUNTS_SQL = """
+WITH once AS (SELECT DISTINCT ON (seq) seq, _id, deleted, changed_at FROM article_changes)
+SELECT date_trunc('hour', changed_at) AS window_start, count(*)::BIGINT AS changes,
+       count(*) FILTER (WHERE deleted)::BIGINT AS deletions, count(DISTINCT _id)::BIGINT AS documents
+FROM once GROUP BY 1
+"""
+
+DAILY_TERMS_SQL = f"""
+WITH once AS (SELECT DISTINCT ON (seq) seq, text, changed_at FROM article_changes),
+tok AS (SELECT seq, (changed_at AT TIME ZONE 'UTC')::DATE AS day, unnest({SQL_TERMS}) AS term FROM once),
+bags AS (SELECT seq, day, term, count(*) AS n FROM tok GROUP BY ALL)
+SELECT day, term, sum(n)::BIGINT AS occurrences, count(*)::BIGINT AS changes FROM bags GROUP BY day, term
+"""
+
+
 __all__ = [
     "hourly_change_counts", "changes_daily_terms_stream", "word_count_stream",
     "view_pages_stream", "incremental_tfidf_stream",

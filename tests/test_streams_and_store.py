@@ -147,3 +147,29 @@ def test_writer_fails_on_other_errors(store_options):
     writer = docstore.DocStoreWriter(store_options)
     with pytest.raises(RuntimeError):
         writer._post(Rejecting({}), ['{"_id":"x"}'])
+
+
+def test_reduced_rows_come_from_the_latest_good_reduced_read(spark):
+    # Invented page log: two reduced reads of one view (the later one wins),
+    # a failed reduced read, and an ordinary mapped page that is not reduced.
+    from datetime import datetime
+    log = [
+        (1, "db", 0, 100, 200, datetime(2023, 3, 1, 10), '{"rows":[{"key":null,"value":10}]}'),
+        (2, "db", 0, 100, 200, datetime(2023, 3, 1, 11), '{"rows":[{"key":"a","value":4},{"key":"b","value":6}]}'),
+        (3, "db", 0, 100, 500, datetime(2023, 3, 1, 12), '{"error":"unknown_error"}'),
+        (4, "db", 0, 100, 200, datetime(2023, 3, 1, 13),
+         '{"total_rows":1,"offset":0,"rows":[{"id":"x","key":"x","value":{"_id":"x"}}]}'),
+    ]
+    df = spark.createDataFrame(log, "fetch_id long, db_name string, page_offset long, page_limit long, "
+                                    "status int, fetched_at timestamp, body string")
+    rows = views.reduced_rows(views.decode_fetches(df)).orderBy("position").collect()
+    assert [(r.fetch_id, r.position, r.key_json, r.key_type, r.value_json) for r in rows] == [
+        (2, 0, '"a"', "string", "4"), (2, 1, '"b"', "string", "6")]
+
+
+def test_reduced_view_scan_reads_the_page_log(spark, data_root):
+    base = _base(data_root, "sf0.001")
+    result = views.reduced_view_scan(spark, base)
+    assert result.columns == ["db_name", "fetch_id", "position", "key_json", "key_type", "value_json"]
+    good = {r.fetch_id for r in views.fetches(spark, base).where("good").select("fetch_id").collect()}
+    assert {r.fetch_id for r in result.select("fetch_id").collect()} <= good

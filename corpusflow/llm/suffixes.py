@@ -56,25 +56,23 @@ class Suffixes:
 
     def merge_sort(self, at: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
         """Sort every segment of ``at``; ``first`` and ``size`` give each element's segment."""
+        width, at = 1, at.copy()
         own = np.arange(len(at))
-        width, widest = 1, int(size.max(initial=0))
-        while width < widest:
-            run = (own - first) // width
-            other = first + (run ^ 1) * width
-            low = np.minimum(other, first + size)
-            start, high = low, np.minimum(other + width, first + size)
+        while len(own := own[size[own] > width]):
+            begin, end = first[own], first[own] + size[own]
+            run = (own - begin) // width
             left = run % 2 == 0
-            while len(open_ := np.flatnonzero(low < high)):
-                middle = (low[open_] + high[open_]) >> 1
-                order = self.compare(at[middle], at[open_])
-                before = (order < 0) | (order == 0) & ~left[open_]
-                low, high = low.copy(), high.copy()
-                low[open_[before]] = middle[before] + 1
-                high[open_[~before]] = middle[~before]
-            target = first + (run & ~1) * width + (own - first) % width + low - start
-            merged = np.empty_like(at)
-            merged[target] = at
-            at = merged
+            other = begin + (run ^ 1) * width
+            start, high = np.minimum(other, end), np.minimum(other + width, end)
+            low, todo = start.copy(), np.flatnonzero(start < high)
+            while len(todo):
+                middle = (low[todo] + high[todo]) >> 1
+                order = self.compare(at[middle], at[own[todo]])
+                before = (order < 0) | (order == 0) & ~left[todo]
+                low[todo[before]] = middle[before] + 1
+                high[todo[~before]] = middle[~before]
+                todo = todo[low[todo] < high[todo]]
+            at[begin + (run & ~1) * width + (own - begin) % width + low - start] = at[own]
             width *= 2
         return at
 
@@ -94,7 +92,8 @@ def repeated_strings(data: np.ndarray, at: np.ndarray, group: np.ndarray, length
     Strings that occur once get -1. ``length`` must be a multiple of eight.
     """
     words = leading_words(data)
-    lead = mix(words[at] + mix(group.astype(U)))
+    # Equal strings agree on both ends; most others part here, before any comparison.
+    lead = mix(words[at] + mix(words[at + length - 8] + mix(group.astype(U))))
     order = np.argsort(lead, kind="stable")
     edges = np.flatnonzero(np.concatenate([[True], lead[order][1:] != lead[order][:-1], [True]]))
     sizes = np.diff(edges)

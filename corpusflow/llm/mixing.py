@@ -81,10 +81,9 @@ def mix(docs: DataFrame, tokens: Column, domain: Column, share: float = 1.0, epo
         F.min("cell").alias("cell"), F.min("ahead").alias("ahead"), F.min_by("n", "cell").alias("n"))
     inside = placed.join(edge, [*LEVELS, "cell"]).withColumn("upto", F.col("ahead") - F.col("n") + F.sum("tokens").over(
         Window.partitionBy(*LEVELS, "cell").orderBy("at")))
-    cuts = inside.groupBy(*LEVELS).agg(F.coalesce(
-        F.max(F.when(F.col("upto") <= F.col("rest"), F.col("at"))),
-        F.shiftleft(F.first("cell"), 64 - CELL_BITS) - 1).alias("cut"))
-    taken = F.when(F.col("at") <= F.col("cut"), 1).otherwise(0)
+    cuts = inside.groupBy(*LEVELS).agg(
+        F.max(F.when(F.col("upto") <= F.col("rest"), F.col("at"))).alias("cut"), F.first("cell").alias("cut_cell"))
+    taken = F.when((F.col("cell") < F.col("cut_cell")) | (F.col("at") <= F.col("cut")), 1).otherwise(0)
     return placed.join(cuts, list(LEVELS), "left").select(
         "doc_id", *LEVELS, "tokens", (F.col("full") + taken).cast("int").alias("copies"))
 

@@ -9,8 +9,9 @@ are similar, and registers of a union are the larger ones of its parts.
 2. Bands of registers put similar texts side by side; neighbours are pairs.
 3. A pair stays if its most likely similarity, given both set sizes and how the
    registers compare, comes near the threshold.
-4. Pairs are verified on their full shingle sets: first the best one of each
-   text, then those that still join different components.
+4. Pairs are verified on their full shingle sets. A first pass looks at close
+   neighbours and verifies the best pair of each text; a second, wider one only
+   looks at pairs that still join different components, and verifies them all.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ REGISTERS = BANDS * BAND_SIZE
 #: Ratio of neighbouring register values.
 STEP = 1.02
 TOP = 2000
-#: Neighbours compared on either side within a band's bucket, where texts are ordered by their other registers.
-REACH = 64
+#: Neighbours compared on either side within a band's bucket, where texts are ordered by their other registers,
+#: in the first and in the second pass.
+CLOSE, WIDE = 3, 12
 #: How far below the threshold an estimate may lie, about four standard errors.
 MARGIN = 0.14
 GRID = 101
@@ -106,8 +108,8 @@ def sketches(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def band_keys(sets: DataFrame) -> DataFrame:
-    """``bucket, near, id``: one row per set and band; ``near`` orders a bucket by the next bands."""
-    schema = "bucket long, near binary, id long"
+    """``bucket, near, id, component``: one row per set and band; ``near`` orders a bucket by the next bands."""
+    schema = "bucket long, near binary, id long, component long"
     width = BAND_SIZE * 2
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,41 +125,43 @@ def band_keys(sets: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(bucket.view(np.int64)),
                     pa.array([raw[i:i + 2 * width] for i in range(0, len(raw), 2 * width)], pa.binary()),
-                    pa.array(ids)], names=["bucket", "near", "id"])
+                    pa.array(ids), batch.column(2)], names=["bucket", "near", "id", "component"])
 
-    return sets.select("id", "registers").mapInArrow(run, schema)
+    return sets.select("id", "registers", "component").mapInArrow(run, schema)
 
 
-def neighbours(keys: DataFrame) -> DataFrame:
-    """``a, b``: ids at most ``REACH`` rows apart in a bucket, and each id with its bucket's first.
+def neighbours(keys: DataFrame, reach: int) -> DataFrame:
+    """``a, b``: ids at most ``reach`` rows apart in a bucket, and each id with its bucket's first.
 
-    Buckets are streamed in order; a task holds a few batches, never a bucket.
+    Ids of one component are no pair. Buckets are streamed in order; a task
+    holds a few batches, never a bucket.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets, ids, leader = np.empty(0, np.int64), np.empty(0, np.int64), 0
+        buckets, ids, groups, leader = *(np.empty(0, np.int64),) * 3, (0, 0)
         for batch in batches:
-            new_buckets, new_ids = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+            new_buckets, new_ids, new_groups = (batch.column(i).to_numpy() for i in (0, 2, 3))
             before = np.concatenate([buckets[-1:] if len(buckets) else ~new_buckets[:1], new_buckets[:-1]])
             starts = np.maximum.accumulate(np.where(new_buckets != before, np.arange(len(new_ids)), -1))
-            leaders = np.where(starts >= 0, new_ids[starts], leader)
-            found, kept = [np.stack([leaders, new_ids])], len(ids)
-            buckets, ids = np.concatenate([buckets, new_buckets]), np.concatenate([ids, new_ids])
-            for apart in range(1, min(REACH, len(ids) - 1) + 1):
-                late = np.arange(max(kept, apart), len(ids))
-                late = late[buckets[late] == buckets[late - apart]]
-                if not len(late):
-                    break
-                found.append(np.stack([ids[late - apart], ids[late]]))
-            pairs = np.concatenate(found, 1)
-            pairs = np.unique(np.sort(pairs[:, pairs[0] != pairs[1]], 0), axis=1)
+            leaders = np.where(starts >= 0, new_ids[starts], leader[0])
+            led_by = np.where(starts >= 0, new_groups[starts], leader[1])
+            apart = led_by != new_groups
+            found, kept = [np.stack([leaders[apart], new_ids[apart]])], len(ids)
+            leader = leaders[-1], led_by[-1]
+            buckets, ids, groups = (np.concatenate(x) for x in (
+                (buckets, new_buckets), (ids, new_ids), (groups, new_groups)))
+            for step in range(1, min(reach, len(ids) - 1) + 1):
+                late = np.arange(max(kept, step), len(ids))
+                late = late[(buckets[late] == buckets[late - step]) & (groups[late] != groups[late - step])]
+                found.append(np.stack([ids[late - step], ids[late]]))
+            pairs = np.unique(np.sort(np.concatenate(found, 1), 0), axis=1)
             if pairs.size:
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
-            buckets, ids, leader = buckets[-REACH:], ids[-REACH:], leaders[-1]
+            buckets, ids, groups = buckets[-reach:], ids[-reach:], groups[-reach:]
 
     return keys.repartition("bucket").sortWithinPartitions("bucket", "near", "id").mapInArrow(run, "a long, b long")
 
 
-def likely_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+def likely_pairs(sets: DataFrame, threshold: float, reach: int) -> DataFrame:
     """``a, b, estimate`` of the neighbours whose registers suggest similar sets."""
     @F.pandas_udf("double")
     def estimate(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
@@ -171,7 +175,7 @@ def likely_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     def side(name: str) -> DataFrame:
         return sets.selectExpr(f"id as {name}", f"registers as r_{name}", f"n_shingles as n_{name}")
 
-    pairs = neighbours(band_keys(sets)).distinct().join(side("a"), "a").join(side("b"), "b")
+    pairs = neighbours(band_keys(sets), reach).distinct().join(side("a"), "a").join(side("b"), "b")
     similar_size = F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b")
     scored = pairs.where(similar_size).select("a", "b", estimate("r_a", "r_b", "n_a", "n_b").alias("estimate"))
     return scored.where(F.col("estimate") >= threshold - MARGIN)
@@ -208,22 +212,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     sets = stored(rows.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"),
         F.first("registers").alias("registers")), "shingle-sets")
-    pairs = stored(likely_pairs(sets, percent / 100), "likely-pairs")
-    wanted = pairs.selectExpr("a as id").union(pairs.selectExpr("b as id")).distinct()
-    texts = stored(docs.selectExpr("doc_id as id", "text").join(wanted, "id").dropDuplicates(["id"]), "pair-texts")
+    documents = docs.selectExpr("doc_id as id", "text")
 
-    ends = pairs.selectExpr("a as id", "a", "b", "estimate").union(pairs.selectExpr("b as id", "a", "b", "estimate"))
-    best = ends.groupBy("id").agg(F.max_by(F.struct("a", "b"), F.struct("estimate", "a", "b")).alias("p"))
-    links = stored(verified(best.select("p.*").distinct(), texts, shingle, percent), "links")
-    found = stored(components(links), "components")
-
-    def label(name: str) -> DataFrame:
-        return found.selectExpr(f"id as {name}", f"component_id as c_{name}")
+    def linked(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.selectExpr("a as id").union(pairs.selectExpr("b as id")).distinct()
+        texts = stored(documents.join(wanted, "id").dropDuplicates(["id"]), "pair-texts")
+        return stored(verified(pairs, texts, shingle, percent), "links")
 
-    open_pairs = pairs.join(label("a"), "a", "left").join(label("b"), "b", "left").where(
-        F.coalesce("c_a", "a") != F.coalesce("c_b", "b"))
-    links = links.union(verified(open_pairs, texts, shingle, percent))
-    found = stored(components(links), "components")
+    close = stored(likely_pairs(sets.withColumn("component", F.col("id")), percent / 100, CLOSE), "likely-pairs")
+    ends = close.selectExpr("a as id", "*").union(close.selectExpr("b as id", "*"))
+    best = ends.groupBy("id").agg(F.max_by(F.struct("a", "b"), F.struct("estimate", "a", "b")).alias("p"))
+    links = linked(best.select("p.*").distinct())
+    found = components(links)
+    grouped = sets.join(found, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
+    more = stored(likely_pairs(grouped, percent / 100, WIDE), "likely-pairs")
+    found = components(links.union(linked(more)))
 
     by_set = sets.join(found, "id", "left").select("set_key", F.coalesce("component_id", "id").alias("component_id"))
     whole = rows.select("doc_id", "n_shingles", "set_key").join(by_set, "set_key", "left")

@@ -7,6 +7,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
@@ -25,6 +26,7 @@ NUM_FEATURES = 1 << 18
 # which a bucket counts as telling groups apart.
 CLASSIFIER_FEATURES = 1 << 16
 SELECTION_P_VALUE = 1e-10
+FEW_ROWS_FEATURES = 1000
 
 
 def labelled_rows(rows: DataFrame) -> DataFrame:
@@ -64,17 +66,23 @@ def train_group_classifier(rows: DataFrame, model_dir: str | None = None,
     """
     data = labelled_rows(rows)
     train = data.where("is_training")
-    pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="group_name", outputCol="label", handleInvalid="keep"),
-        HashingTF(inputCol="terms", outputCol="presence", numFeatures=CLASSIFIER_FEATURES, binary=True),
-        UnivariateFeatureSelector(featuresCol="presence", outputCol="features", labelCol="label",
-                                  selectionMode="fpr")
-        .setFeatureType("categorical").setLabelType("categorical")
-        .setSelectionThreshold(SELECTION_P_VALUE),
-        NaiveBayes(modelType="multinomial", smoothing=smoothing,
-                   featuresCol="features", labelCol="label"),
-    ])
-    model = pipeline.fit(train)
+
+    def pipeline(mode: str, threshold: float) -> Pipeline:
+        return Pipeline(stages=[
+            StringIndexer(inputCol="group_name", outputCol="label", handleInvalid="keep"),
+            HashingTF(inputCol="terms", outputCol="presence", numFeatures=CLASSIFIER_FEATURES, binary=True),
+            UnivariateFeatureSelector(featuresCol="presence", outputCol="features", labelCol="label",
+                                      selectionMode=mode)
+            .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(threshold),
+            NaiveBayes(modelType="multinomial", smoothing=smoothing,
+                       featuresCol="features", labelCol="label"),
+        ])
+
+    try:
+        model = pipeline("fpr", SELECTION_P_VALUE).fit(train)
+    except IllegalArgumentException:
+        # Too few rows for any bucket to pass: take the best ones.
+        model = pipeline("numTopFeatures", FEW_ROWS_FEATURES).fit(train)
     labels = model.stages[0].labels
     scored = PipelineModel(model.stages[1:]).transform(data)
     named = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=labels).transform(scored)
@@ -97,13 +105,13 @@ def evaluation_accuracy(predictions: DataFrame) -> float:
     return float(row["a"]) if row and row["a"] is not None else float("nan")
 
 
-def cluster_articles(rows: DataFrame, k: int = 20, max_iter: int = 100, seed: int = 7,
+def cluster_articles(rows: DataFrame, k: int = 20, max_iter: int = 1000, seed: int = 7,
                      tol: float = 1e-6) -> DataFrame:
     """K-means over unit-length TF-IDF vectors, iterated until centres settle.
 
     Each iteration is one distributed pass (assign rows, average them per
-    cluster); it stops when no centre moves more than ``tol`` or after
-    ``max_iter`` passes. Returns row_id, docName and cluster.
+    cluster); it stops when no centre moves more than ``tol`` and fails if
+    that takes more than ``max_iter`` passes. Returns row_id, docName and cluster.
     """
     data = (rows.select("row_id", "docName", terms("text").alias("terms"))
             .where(F.size("terms") > 0))
@@ -115,5 +123,7 @@ def cluster_articles(rows: DataFrame, k: int = 20, max_iter: int = 100, seed: in
                predictionCol="cluster"),
     ])
     model = pipeline.fit(data)
+    if model.stages[-1].summary.numIter >= max_iter:
+        raise RuntimeError(f"clusters have not settled after {max_iter} passes")
     log.info("k-means finished after %d iterations", model.stages[-1].summary.numIter)
     return model.transform(data).select("row_id", "docName", F.col("cluster").cast("int").alias("cluster"))

@@ -30,8 +30,8 @@ def assemble_files(line_rows: DataFrame) -> DataFrame:
     One group per file, bounded by the file's size. Repeated copies of the
     same (path, line_no) row are one line.
     """
-    ordered = F.array_sort(F.array_distinct(F.collect_list(F.struct("line_no", "value"))))
-    files = line_rows.groupBy("path").agg(ordered.alias("_lines"))
+    once = line_rows.groupBy("path", "line_no").agg(F.any_value("value").alias("value"))
+    files = once.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("_lines"))
     return files.select(
         "path",
         F.array_join(F.col("_lines.value"), "\n").alias("text"),

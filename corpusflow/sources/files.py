@@ -13,13 +13,14 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path, content``: one row per file, its whole content in one value.
+    """``path, content``: one row per file, its whole content as UTF-8.
 
-    An empty file yields no row in a whole-file read, so it cannot be
-    reported; count files from listings, not from these rows.
+    Spark's scans pass over empty files, so these come from the file listing.
     """
-    return spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+    files = spark.read.format("binaryFile").load(folder)
+    full = files.select(F.col("_metadata.file_path").alias("path"), F.col("content").cast("string"))
+    listed = spark.createDataFrame([(path,) for path in files.inputFiles()], "path string")
+    return full.unionByName(listed.join(full.select("path"), "path", "left_anti").withColumn("content", F.lit("")))
 
 
 def write_lines(df: DataFrame, column: str, out_dir: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -75,5 +76,7 @@ def _has_batches(spark: SparkSession, out_dir: str) -> bool:
     try:
         spark.read.option("basePath", out_dir).parquet(f"{out_dir}/batch=*").inputFiles()
         return True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False

@@ -167,9 +167,63 @@ def test_reduced_rows_come_from_the_latest_good_reduced_read(spark):
         (2, 0, '"a"', "string", "4"), (2, 1, '"b"', "string", "6")]
 
 
-def test_reduced_view_scan_reads_the_page_log(spark, data_root):
-    base = _base(data_root, "sf0.001")
-    result = views.reduced_view_scan(spark, base)
-    assert result.columns == ["db_name", "fetch_id", "position", "key_json", "key_type", "value_json"]
-    good = {r.fetch_id for r in views.fetches(spark, base).where("good").select("fetch_id").collect()}
-    assert {r.fetch_id for r in result.select("fetch_id").collect()} <= good
+def test_reduced_view_scan_equals_plain_json(spark, data_root):
+    base = _base(data_root, "odd")
+    latest = {}
+    for r in spark.read.parquet(f"{base}/reduced_reads.parquet").collect():
+        try:
+            rows = json.loads(r.body)["rows"] if r.status == 200 else None
+        except (ValueError, KeyError):
+            continue
+        view = r.db_name, r.view_name
+        if rows is not None and (view not in latest or (r.fetched_at, r.fetch_id) > latest[view][0]):
+            latest[view] = (r.fetched_at, r.fetch_id), rows
+    expected = {(*view, i): (row["key"], row["value"]) for view, (_, rows) in latest.items()
+                for i, row in enumerate(rows)}
+    found = {(r.db_name, r.view_name, r.position): (json.loads(r.key_json), json.loads(r.value_json))
+             for r in views.reduced_view_scan(spark, base).collect()}
+    assert found == expected and expected
+
+
+def test_pages_never_read_are_reported(spark):
+    from datetime import datetime
+    good = '{"total_rows":1,"offset":0,"rows":[]}'
+    log = [(1, "db", 0, 500, "{}"), (2, "db", 0, 200, good), (3, "db", 100, 500, "{}"), (4, "db", 100, 200, "{")]
+    df = spark.createDataFrame([(*r, datetime(2023, 3, 1)) for r in log],
+                               "fetch_id long, db_name string, page_offset long, status int, body string, "
+                               "fetched_at timestamp")
+    assert [tuple(r) for r in views.unread_pages(views.decode_fetches(df)).collect()] == [("db", 100, 2)]
+
+
+def test_empty_dump_files_are_rejected(spark, scratch):
+    from corpusflow import jobs
+    os.makedirs(f"{scratch}/in")
+    good = {"total_rows": 1, "offset": 0, "rows": [
+        {"id": "a", "key": None, "value": {"_id": "a", "docName": "g/1", "text": "three words here"}}]}
+    for name, text in (("good", json.dumps(good)), ("empty", ""), ("cut", '{"rows": [')):
+        with open(f"{scratch}/in/{name}.json", "w") as out:
+            out.write(text)
+    jobs.tfidf_dumps_to_files(spark, f"{scratch}/in", f"{scratch}/out")
+    assert len(spark.read.text(f"{scratch}/out").collect()) == 1
+    assert spark.read.json(f"{scratch}/out-rejects").count() == 2
+
+
+def test_numbers_do_not_depend_on_settings(spark):
+    from corpusflow.operators.ranking import dense_index
+    names = spark.range(500).selectExpr("concat('n', id) as name")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        found = []
+        for partitions in ("8", "400"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append({r.name: r.doc_index for r in dense_index(names, "name").collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and sorted(found[0].values()) == list(range(500))
+
+
+def test_a_file_of_many_lines_is_assembled(spark):
+    from corpusflow.plans.textfiles import assemble_files
+    lines = spark.range(200_000).selectExpr("'f' as path", "id + 1 as line_no", "concat('l', id) as value")
+    whole = assemble_files(lines.union(lines.limit(10))).first()
+    assert whole.n_lines == 200_000 and whole.text.startswith("l0\nl1\nl2")

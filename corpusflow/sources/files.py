@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ def scan_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").load(folder)
     full = files.select(F.col("_metadata.file_path").alias("path"), F.col("content").cast("string"))
-    listed = spark.createDataFrame([(path,) for path in files.inputFiles()], "path string")
+    # The listing writes local files as file:///, the scan as file:/.
+    names = [(re.sub("^file:/+", "file:/", path),) for path in files.inputFiles()]
+    listed = spark.createDataFrame(names, "path string")
     return full.unionByName(listed.join(full.select("path"), "path", "left_anti").withColumn("content", F.lit("")))
 
 

@@ -7,7 +7,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
@@ -74,15 +73,14 @@ def train_group_classifier(rows: DataFrame, model_dir: str | None = None,
             UnivariateFeatureSelector(featuresCol="presence", outputCol="features", labelCol="label",
                                       selectionMode=mode)
             .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(threshold),
-            NaiveBayes(modelType="multinomial", smoothing=smoothing,
-                       featuresCol="features", labelCol="label"),
         ])
 
-    try:
-        model = pipeline("fpr", SELECTION_P_VALUE).fit(train)
-    except IllegalArgumentException:
+    features = pipeline("fpr", SELECTION_P_VALUE).fit(train)
+    if not features.stages[-1].selectedFeatures:
         # Too few rows for any bucket to pass: take the best ones.
-        model = pipeline("numTopFeatures", FEW_ROWS_FEATURES).fit(train)
+        features = pipeline("numTopFeatures", FEW_ROWS_FEATURES).fit(train)
+    bayes = NaiveBayes(modelType="multinomial", smoothing=smoothing, featuresCol="features", labelCol="label")
+    model = PipelineModel([*features.stages, bayes.fit(features.transform(train))])
     labels = model.stages[0].labels
     scored = PipelineModel(model.stages[1:]).transform(data)
     named = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=labels).transform(scored)

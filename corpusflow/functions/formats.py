@@ -105,11 +105,28 @@ def vector_json(name: Column | str, values: Column | str) -> Column:
     return F.to_json(F.struct(name_or_null(name).alias("docName"), col_of(values).alias("values")))
 
 
+def wrapped(text: Column) -> Column:
+    """``{"body": <text>, "end": 1}`` around a JSON text."""
+    return F.concat(F.lit('{"body":'), text, F.lit(',"end":1}'))
+
+
+def is_complete_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value; false for null.
+
+    JSON readers ignore what follows the value they were asked for. Text after
+    it would have to close an array of one item and also go on as an object,
+    which no text does.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.from_json(wrapped(text), "end int")["end"] == 1
+    return F.coalesce(alone & followed, F.lit(False))
+
+
 def json_type(raw: Column | str) -> Column:
     """JSON type of a text value: null, string, number, boolean, array,
     object, or ``invalid`` when the text is not one complete JSON value."""
     text = col_of(raw)
-    parsed = F.try_parse_json(text)
+    parsed = F.when(is_complete_json(text), F.try_parse_json(text))
     return json_type_of_variant(parsed, invalid_when_null=True)
 
 

@@ -27,7 +27,7 @@ def decode_dumps(files: DataFrame) -> DataFrame:
     decoded = views.decode(files, "content")
     reason = (F.when(F.col("usable"), F.lit(None).cast("string"))
               .when(is_blank("content"), "empty")
-              .when(F.col("_parsed").isNull(), "invalid_json")
+              .when(~F.col("complete"), "invalid_json")
               .otherwise("no_rows"))
     return decoded.withColumn("reason", reason)
 

@@ -12,9 +12,12 @@ from corpusflow.session import table_path
 
 BatchFn = Callable[[DataFrame, int], None]
 
+#: Files read per micro-batch. A batch is planned, run and committed once, however many files it holds.
+FILES_PER_BATCH = 1000
+
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the files of table ``name`` with the table's declared schema.
 
     A table stored as a folder streams its files; a table stored as one file
@@ -30,7 +33,7 @@ def table_stream(spark: SparkSession, base_dir: str, name: str,
     return reader.parquet(path)
 
 
-def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream Parquet files as they arrive in ``folder``."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))

@@ -148,9 +148,11 @@ PAGE_REJECT_SCHEMA = T.StructType([
 
 
 def run_view_pages(log_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
-    """Decode fetches as they arrive: good pages to ``pages``, bad ones to ``rejects``."""
-    once = log_stream.dropDuplicates(["fetch_id"])
+    """Decode fetches as they arrive: good pages to ``pages``, bad ones to ``rejects``.
 
+    A fetch delivered again is written again; the results count it once, so the
+    stream keeps no state.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = views.decode(batch, "body").withColumn(
             "good", (F.col("status") == 200) & F.col("usable"))
@@ -158,7 +160,7 @@ def run_view_pages(log_stream: DataFrame, out_dir: str, checkpoint_dir: str) ->
          .write.mode("overwrite").parquet(f"{out_dir}/pages/batch={batch_id}"))
         (view_jobs.rejects(decoded).write.mode("overwrite")
          .parquet(f"{out_dir}/rejects/batch={batch_id}"))
-    query = (once.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    query = (log_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
@@ -168,7 +170,7 @@ def run_view_pages(log_stream: DataFrame, out_dir: str, checkpoint_dir: str) ->
 def view_pages_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows of the latest good fetch of every page seen so far."""
     pages = read_batches(spark, f"{out_dir}/pages", PAGE_CANDIDATE_SCHEMA).select(
-        *PAGE_CANDIDATE_SCHEMA.names)
+        *PAGE_CANDIDATE_SCHEMA.names).dropDuplicates(["fetch_id"])
     decoded = views.decode(pages, "body").withColumn("good", F.lit(True))
     rows = view_jobs.page_rows(decoded, extra_fields=False)
     return rows
@@ -176,7 +178,7 @@ def view_pages_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def view_pages_rejects_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/rejects", PAGE_REJECT_SCHEMA).select(
-        *PAGE_REJECT_SCHEMA.names)
+        *PAGE_REJECT_SCHEMA.names).dropDuplicates(["fetch_id"])
 
 
 def view_pages_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,15 +204,15 @@ def run_feed_merge(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str) ->
 
     Winners combine by the revision order, so the current state is the
     winner over the export and all written batches, whatever the batch
-    boundaries or how often a batch was replayed.
+    boundaries or how often a batch or a change was delivered. The stream
+    therefore keeps no state.
     """
-    once = feed_stream.select(*feed.FEED_COLUMNS).dropDuplicates(["seq"])
 
     def per_batch(batch: DataFrame) -> DataFrame:
         empty_export = batch.sparkSession.createDataFrame(
             [], "row_id BIGINT, _id STRING, _rev STRING, docName STRING, text STRING, stored_at TIMESTAMP")
         return feed.merge_revisions(feed.candidates(empty_export, batch)).select(*MERGED_SCHEMA.names)
-    run_available(once, batch_writer(out_dir, per_batch), checkpoint_dir)
+    run_available(feed_stream.select(*feed.FEED_COLUMNS), batch_writer(out_dir, per_batch), checkpoint_dir)
 
 
 def live_articles(spark: SparkSession, export: DataFrame, out_dir: str) -> DataFrame:

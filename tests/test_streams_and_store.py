@@ -78,6 +78,35 @@ def test_hourly_counts_survive_restart_with_redelivery(spark, data_root, scratch
     assert diff(result.collect(), expected) == []
 
 
+def deliver(table, inbox, key, run):
+    """Run a stream over ``table`` in two deliveries of several files; the second repeats a third of the first."""
+    early = F.pmod(F.xxhash64(key), F.lit(2)) == 0
+    again = table.where(early & (F.pmod(F.col(key), F.lit(3)) == 0))
+    for part, rows in enumerate((table.where(early), table.where(~early).unionByName(again))):
+        rows.repartition(3).write.parquet(f"{inbox}/part={part}")
+        run(folder_stream(table.sparkSession, f"{inbox}/part=*", table.schema, max_files_per_trigger=2))
+
+
+def test_pages_survive_restart_with_redelivery(spark, data_root, scratch):
+    base = _base(data_root, "odd")
+    log = spark.read.parquet(f"{base}/view_pages.parquet")
+    deliver(log, f"{scratch}/inbox", "fetch_id",
+            lambda stream: streams.run_view_pages(stream, f"{scratch}/out", f"{scratch}/checkpoint"))
+    expected = views.view_page_rows(spark, base).drop("extra_fields")
+    assert diff(streams.view_pages_result(spark, f"{scratch}/out").collect(), expected.collect()) == []
+    assert diff(streams.view_pages_rejects_result(spark, f"{scratch}/out").collect(),
+                views.view_page_rejects(spark, base).collect()) == []
+
+
+def test_merged_feed_survives_restart_with_redelivery(spark, data_root, scratch):
+    base = _base(data_root, "odd")
+    deliver(spark.read.parquet(f"{base}/article_changes.parquet"), f"{scratch}/inbox", "seq",
+            lambda stream: streams.run_feed_merge(stream, f"{scratch}/out", f"{scratch}/checkpoint"))
+    live = streams.live_articles(spark, spark.read.parquet(f"{base}/articles.parquet"), f"{scratch}/out")
+    columns = ["_id", "_rev", "docName", "text"]
+    assert diff(live.select(columns).collect(), changes.current_articles(spark, base).select(columns).collect()) == []
+
+
 class FakeStore:
     """In-process stand-in for the store's HTTP interface (made up for the test).
 

@@ -207,6 +207,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     links, and that document is ``kept``. Null and wordless texts have no
     shingles and no links. Rows that repeat a ``doc_id`` count as one document
     if their texts are equal. A null ``doc_id`` takes no part in links and is kept.
+
+    Each set is compared with ``WIDE`` neighbours on either side in every band,
+    not with its whole bucket. Among many different texts that are all nearly
+    as similar as ``percent``, a link can therefore be missed.
     """
     rows = stored(sketches(docs, shingle), "sketches")
     sets = stored(rows.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(

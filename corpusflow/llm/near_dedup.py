@@ -9,9 +9,10 @@ are similar, and registers of a union are the larger ones of its parts.
 2. Bands of registers put similar texts side by side; neighbours are pairs.
 3. A pair stays if its most likely similarity, given both set sizes and how the
    registers compare, comes near the threshold.
-4. Pairs are verified on their full shingle sets. A first pass looks at close
-   neighbours and verifies the best pair of each text; a second, wider one only
-   looks at pairs that still join different components, and verifies them all.
+4. Pairs are verified on their full shingle sets: first the best pair of each
+   text, then all that still join different components.
+5. Texts with more partners in a bucket than step 2 compares are searched by
+   their rarest shared shingles, which finds every link left between components.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusflow.llm.components import components
@@ -35,9 +36,8 @@ REGISTERS = BANDS * BAND_SIZE
 #: Ratio of neighbouring register values.
 STEP = 1.02
 TOP = 2000
-#: Neighbours compared on either side within a band's bucket, where texts are ordered by their other registers,
-#: in the first and in the second pass.
-CLOSE, WIDE = 3, 12
+#: Neighbours compared on either side within a band's bucket, where texts are ordered by their other registers.
+REACH = 4
 #: How far below the threshold an estimate may lie, about four standard errors.
 MARGIN = 0.14
 GRID = 101
@@ -108,8 +108,8 @@ def sketches(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def band_keys(sets: DataFrame) -> DataFrame:
-    """``bucket, near, id, component``: one row per set and band; ``near`` orders a bucket by the next bands."""
-    schema = "bucket long, near binary, id long, component long"
+    """``bucket, near, id``: one row per set and band; ``near`` orders a bucket by the next bands."""
+    schema = "bucket long, near binary, id long"
     width = BAND_SIZE * 2
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,44 +125,43 @@ def band_keys(sets: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(bucket.view(np.int64)),
                     pa.array([raw[i:i + 2 * width] for i in range(0, len(raw), 2 * width)], pa.binary()),
-                    pa.array(ids), batch.column(2)], names=["bucket", "near", "id", "component"])
+                    pa.array(ids)], names=["bucket", "near", "id"])
 
-    return sets.select("id", "registers", "component").mapInArrow(run, schema)
+    return sets.select("id", "registers").mapInArrow(run, schema)
 
 
-def neighbours(keys: DataFrame, reach: int) -> DataFrame:
-    """``a, b``: ids at most ``reach`` rows apart in a bucket, and each id with its bucket's first.
+def neighbours(keys: DataFrame) -> DataFrame:
+    """``a, b``: ids at most ``REACH`` rows apart in a bucket, and each id with its bucket's first.
 
-    Ids of one component are no pair. Buckets are streamed in order; a task
-    holds a few batches, never a bucket.
+    An id with partners further away also has a row without ``b``. Buckets are
+    streamed in order; a task holds a few batches, never a bucket.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets, ids, groups, leader = *(np.empty(0, np.int64),) * 3, (0, 0)
+        buckets, ids, leader = *(np.empty(0, np.int64),) * 2, 0
         for batch in batches:
-            new_buckets, new_ids, new_groups = (batch.column(i).to_numpy() for i in (0, 2, 3))
+            new_buckets, new_ids = (batch.column(i).to_numpy() for i in (0, 2))
             before = np.concatenate([buckets[-1:] if len(buckets) else ~new_buckets[:1], new_buckets[:-1]])
             starts = np.maximum.accumulate(np.where(new_buckets != before, np.arange(len(new_ids)), -1))
-            leaders = np.where(starts >= 0, new_ids[starts], leader[0])
-            led_by = np.where(starts >= 0, new_groups[starts], leader[1])
-            apart = led_by != new_groups
-            found, kept = [np.stack([leaders[apart], new_ids[apart]])], len(ids)
-            leader = leaders[-1], led_by[-1]
-            buckets, ids, groups = (np.concatenate(x) for x in (
-                (buckets, new_buckets), (ids, new_ids), (groups, new_groups)))
-            for step in range(1, min(reach, len(ids) - 1) + 1):
+            leaders = np.where(starts >= 0, new_ids[starts], leader)
+            led = leaders != new_ids
+            found, kept, leader = [np.stack([leaders[led], new_ids[led]])], len(ids), leaders[-1]
+            buckets, ids = np.concatenate([buckets, new_buckets]), np.concatenate([ids, new_ids])
+            for step in range(1, REACH + 2):
                 late = np.arange(max(kept, step), len(ids))
-                late = late[(buckets[late] == buckets[late - step]) & (groups[late] != groups[late - step])]
+                late = late[buckets[late] == buckets[late - step]]
                 found.append(np.stack([ids[late - step], ids[late]]))
+            far = np.unique(found.pop())
             pairs = np.unique(np.sort(np.concatenate(found, 1), 0), axis=1)
-            if pairs.size:
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
-            buckets, ids, groups = buckets[-reach:], ids[-reach:], groups[-reach:]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([pairs[0], far])),
+                pa.concat_arrays([pa.array(pairs[1]), pa.nulls(len(far), pa.int64())])], names=["a", "b"])
+            buckets, ids = buckets[-REACH - 1:], ids[-REACH - 1:]
 
     return keys.repartition("bucket").sortWithinPartitions("bucket", "near", "id").mapInArrow(run, "a long, b long")
 
 
-def likely_pairs(sets: DataFrame, threshold: float, reach: int) -> DataFrame:
-    """``a, b, estimate`` of the neighbours whose registers suggest similar sets."""
+def likely_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``a, b, estimate`` of the pairs whose registers suggest similar sets."""
     @F.pandas_udf("double")
     def estimate(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
         def registers(column: pd.Series) -> np.ndarray:
@@ -175,12 +174,48 @@ def likely_pairs(sets: DataFrame, threshold: float, reach: int) -> DataFrame:
     def side(name: str) -> DataFrame:
         return sets.selectExpr(f"id as {name}", f"registers as r_{name}", f"n_shingles as n_{name}")
 
-    pairs = neighbours(band_keys(sets), reach).distinct().join(side("a"), "a").join(side("b"), "b")
     similar_size = F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b")
-    scored = pairs.where(similar_size).select("a", "b", estimate("r_a", "r_b", "n_a", "n_b").alias("estimate"))
+    joined = pairs.join(side("a"), "a").join(side("b"), "b").where(similar_size)
+    scored = joined.select("a", "b", estimate("r_a", "r_b", "n_a", "n_b").alias("estimate"))
     return scored.where(F.col("estimate") >= threshold - MARGIN)
 
 
+def overlapping(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``a, b``: every pair of different components that may be ``percent`` % similar.
+
+    ``texts`` has ``id, component, text``. Only shingles found in several
+    components can be shared by such a pair. With a text's rarest first, ``left``
+    counts a shingle and those after it. A pair's first shared shingle must leave
+    both texts enough for the overlap that their sizes ask for. So few common
+    shingles are looked at, and the texts of a shingle's largest component are
+    never paired with each other.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, sets in shingle_sets(batch.column(2), shingle):
+                sizes = np.array([len(s) for s in sets])
+                rows = pa.array(np.repeat(np.arange(first, first + len(sets)), sizes))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(rows), batch.column(1).take(rows), pa.array(np.repeat(sizes, sizes)),
+                    pa.array(np.concatenate(sets).view(np.int64))], names=["id", "component", "n", "hash"])
+
+    found = stored(texts.select("id", "component", "text").mapInArrow(
+        run, "id long, component long, n long, hash long"), "crowded-shingles")
+    spread = found.groupBy("hash").agg(F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"),
+                                       F.max("component").alias("high")).where("low < high")
+    common_first = Window.partitionBy("id").orderBy(F.desc("texts"), F.desc("hash"))
+    rare = stored(found.join(spread.select("hash", "texts"), "hash")
+                  .withColumn("left", F.row_number().over(common_first))
+                  .where(F.col("left") * 100 >= F.col("n") * percent).drop("texts"), "rare-shingles")
+    largest = (rare.groupBy("hash", "component").count().groupBy("hash")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
+                    F.count(F.lit(1)).alias("components")).where("components > 1").drop("components"))
+    a, b = rare.join(largest, "hash").where("component <> largest").alias("a"), rare.alias("b")
+    enough = F.least("a.left", "b.left") * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent
+    pairs = a.join(b, (F.col("a.hash") == F.col("b.hash")) & (F.col("a.component") != F.col("b.component")) & enough)
+    return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+
+
 def verified(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The ``a, b`` pairs whose shingle sets really are ``percent`` % similar or more."""
     @F.pandas_udf("boolean")
@@ -207,10 +242,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     links, and that document is ``kept``. Null and wordless texts have no
     shingles and no links. Rows that repeat a ``doc_id`` count as one document
     if their texts are equal. A null ``doc_id`` takes no part in links and is kept.
-
-    Each set is compared with ``WIDE`` neighbours on either side in every band,
-    not with its whole bucket. Among many different texts that are all nearly
-    as similar as ``percent``, a link can therefore be missed.
     """
     rows = stored(sketches(docs, shingle), "sketches")
     sets = stored(rows.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
@@ -223,14 +254,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         texts = stored(documents.join(wanted, "id").dropDuplicates(["id"]), "pair-texts")
         return stored(verified(pairs, texts, shingle, percent), "links")
 
-    close = stored(likely_pairs(sets.withColumn("component", F.col("id")), percent / 100, CLOSE), "likely-pairs")
-    ends = close.selectExpr("a as id", "*").union(close.selectExpr("b as id", "*"))
+    near = stored(neighbours(band_keys(sets)).distinct(), "neighbours")
+    likely = stored(likely_pairs(near.where("b is not null"), sets, percent / 100), "likely-pairs")
+    ends = likely.selectExpr("a as id", "*").union(likely.selectExpr("b as id", "*"))
     best = ends.groupBy("id").agg(F.max_by(F.struct("a", "b"), F.struct("estimate", "a", "b")).alias("p"))
     links = linked(best.select("p.*").distinct())
-    found = components(links)
-    grouped = sets.join(found, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
-    more = stored(likely_pairs(grouped, percent / 100, WIDE), "likely-pairs")
-    found = components(links.union(linked(more)))
+    found = stored(components(links), "components")
+
+    def component(ids: DataFrame, column: str) -> DataFrame:
+        """``ids`` with the component so far of the id in ``column``."""
+        known = found.selectExpr(f"id as {column}", f"component_id as of_{column}")
+        return ids.join(known, column, "left").withColumn(f"of_{column}", F.coalesce(f"of_{column}", column))
+
+    apart = component(component(likely.select("a", "b"), "a"), "b").where("of_a <> of_b").select("a", "b")
+    links = links.union(linked(stored(apart, "open-pairs")))
+    found = stored(components(links), "components")
+    crowded = component(near.where("b is null").selectExpr("a as id"), "id").withColumnRenamed("of_id", "component")
+    texts = documents.join(crowded, "id").dropDuplicates(["id"])
+    found = components(links.union(linked(stored(overlapping(texts, shingle, percent), "open-pairs"))))
 
     by_set = sets.join(found, "id", "left").select("set_key", F.coalesce("component_id", "id").alias("component_id"))
     whole = rows.select("doc_id", "n_shingles", "set_key").join(by_set, "set_key", "left")

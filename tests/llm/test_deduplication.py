@@ -42,20 +42,29 @@ def shingles(text: str | None, k: int) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + k]) for i in range(len(words) - k + 1)}
 
 
-@pytest.mark.parametrize("k, percent", [(3, 85), (5, 80)])
-def test_near_duplicates_equal_brute_force(spark, k, percent):
-    texts = invented_texts(k)
+def crowd(seed: int) -> list[tuple[int, str | None]]:
+    """Copies of one text made up for the test, with ever more edits: many lie just below the threshold."""
+    rng = random.Random(seed)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(160):
+        copy = list(base)
+        for at in rng.sample(range(120), i % 9):
+            copy[at] = f"x{rng.randrange(40)}"
+        texts.append((i, " ".join(copy[:120 - i % 4])))
+    return texts
+
+
+@pytest.mark.parametrize("invent, k, percent", [(invented_texts, 3, 85), (invented_texts, 5, 80), (crowd, 3, 85)])
+def test_near_duplicates_equal_brute_force(spark, invent, k, percent):
+    texts = invent(k)
     sets = {i: shingles(t, k) for i, t in texts}
+    linked = [(a, b) for a in sets for b in sets if (shared := len(sets[a] & sets[b]))
+              and 100 * shared >= percent * len(sets[a] | sets[b])]
     least = {i: i for i in sets}
-    changed = True
-    while changed:
-        changed = False
-        for a in sets:
-            for b in sets:
-                shared = len(sets[a] & sets[b])
-                if shared and 100 * shared >= percent * len(sets[a] | sets[b]) and least[a] != least[b]:
-                    least[a] = least[b] = min(least[a], least[b])
-                    changed = True
+    while any(least[a] != least[b] for a, b in linked):
+        for a, b in linked:
+            least[a] = least[b] = min(least[a], least[b])
     rows = near_duplicates(spark.createDataFrame([(*r, "x", "y") for r in texts], DOCS), k, percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {
         i: (len(sets[i]), least[i], least[i] == i) for i in sets}

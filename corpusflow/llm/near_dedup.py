@@ -258,8 +258,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     likely = stored(likely_pairs(near.where("b is not null"), sets, percent / 100), "likely-pairs")
     ends = likely.selectExpr("a as id", "*").union(likely.selectExpr("b as id", "*"))
     best = ends.groupBy("id").agg(F.max_by(F.struct("a", "b"), F.struct("estimate", "a", "b")).alias("p"))
-    links = linked(best.select("p.*").distinct())
-    found = stored(components(links), "components")
+    found = stored(components(linked(best.select("p.*").distinct())), "components")
+
+    def stars(known: DataFrame) -> DataFrame:
+        """Components as edges to their smallest ids, which stand for all links so far."""
+        return known.selectExpr("id as a", "component_id as b")
 
     def component(ids: DataFrame, column: str) -> DataFrame:
         """``ids`` with the component so far of the id in ``column``."""
@@ -267,11 +270,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         return ids.join(known, column, "left").withColumn(f"of_{column}", F.coalesce(f"of_{column}", column))
 
     apart = component(component(likely.select("a", "b"), "a"), "b").where("of_a <> of_b").select("a", "b")
-    links = links.union(linked(stored(apart, "open-pairs")))
-    found = stored(components(links), "components")
+    found = stored(components(stars(found).union(linked(stored(apart, "open-pairs")))), "components")
     crowded = component(near.where("b is null").selectExpr("a as id"), "id").withColumnRenamed("of_id", "component")
     texts = documents.join(crowded, "id").dropDuplicates(["id"])
-    found = components(links.union(linked(stored(overlapping(texts, shingle, percent), "open-pairs"))))
+    found = components(stars(found).union(linked(stored(overlapping(texts, shingle, percent), "open-pairs"))))
 
     by_set = sets.join(found, "id", "left").select("set_key", F.coalesce("component_id", "id").alias("component_id"))
     whole = rows.select("doc_id", "n_shingles", "set_key").join(by_set, "set_key", "left")

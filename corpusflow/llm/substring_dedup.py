@@ -28,6 +28,8 @@ from corpusflow.llm.words import U, mix, powers, prefix_hashes, text_blocks
 from corpusflow.session import table_path
 
 LENGTH, GRAM = 200, 50
+#: Enough for any position in a text, which has less than 2 GiB.
+PLACE_BITS = U(31)
 #: Runs of one anchor sorted together, and bytes of runs sorted at once.
 PART_RUNS = 512
 SORT_BYTES = 1 << 21
@@ -48,19 +50,19 @@ def anchor_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         return (np.empty(0, np.int64),) * 5
     hashes, inverse = prefix_hashes(data), powers(len(data) + 1)[1]
     grams = mix((hashes[GRAM:] - hashes[:-GRAM]) * inverse[:len(data) - GRAM + 1])
-    # The low bits hold the position, so that equal grams rank from left to right.
-    bits = U(max(20, len(data).bit_length()))
-    place = (U(1) << bits) - U(1)
+    # The low bits hold the position, so that equal grams rank from left to right. Their number is
+    # fixed, for equal strings must choose the same gram in texts of any length.
+    place = (U(1) << PLACE_BITS) - U(1)
     least = sliding_minimum((grams & ~place) | np.arange(len(grams), dtype=U), LENGTH - GRAM + 1)
     starts = np.arange(len(least))
     row = np.searchsorted(bounds, starts, "right") - 1
     starts = starts[starts + LENGTH <= bounds[row + 1]]
-    value, row = least[starts] >> bits, row[starts]
+    at, row = (least[starts] & place).astype(np.int64), row[starts]
+    value = grams[at]
     new = np.ones(len(starts), bool)
     new[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(starts)) - 1
-    at = (least[starts] & place).astype(np.int64)
     return row[first], starts[first], last - first + 1, value[first].view(np.int64), at[first] != at[last]
 
 

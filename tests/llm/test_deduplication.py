@@ -94,6 +94,15 @@ def test_repeated_strings_equal_brute_force(spark):
     assert found == expected
 
 
+def test_repeats_between_texts_of_very_different_length(spark):
+    # Counting never repeats 200 bytes, so only the passage does.
+    passage = "".join(random.Random(3).choices("abcdefgh", k=LENGTH + 50))
+    ranges = {"x": (0, 9), "y": (10**6, 1_150_000), "z": (2 * 10**6, 2_300_000)}
+    texts = [" ".join(map(str, range(*r))) + end + passage for end, r in ranges.items()]
+    found = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "key long, text string")).collect()
+    assert {r.key: r.kept_text.decode() for r in found} == {i: t.removesuffix(passage) for i, t in enumerate(texts)}
+
+
 def test_leaked_items_equal_brute_force(spark):
     texts = dict(invented_texts(4))
     long_text = max((t for t in texts.values() if t), key=len).split()

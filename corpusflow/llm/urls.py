@@ -2,9 +2,11 @@
 
 Curated rules judge the addresses they cover. Those judgements also label the
 path templates of each host, in which variable segments (numbers, long ids,
-segments that hardly repeat) are wildcards. Sibling templates whose share of
-bad pages does not differ significantly are merged, and a template is rejected
-if its share, smoothed towards that of the same template elsewhere, is high.
+segments that hardly repeat) are wildcards. Down the tree of a host's templates,
+branches whose share of bad pages does not differ significantly are merged and
+the others' shares are smoothed towards their parent's, so a template without
+labels is judged by its host's nearest labelled branch. Only hosts without any
+label are judged by the tree of all hosts. A high share rejects a template.
 Everything is computed with Spark SQL functions.
 """
 
@@ -29,9 +31,9 @@ DEPTH = 4
 #: A segment is variable if its depth holds this many values on the host and they repeat this little.
 MANY_VALUES = 20
 MAX_MEAN_REPEATS = 20
-#: Siblings are merged if their rates differ by fewer standard errors than this.
+#: Branches are merged if their rate differs from their parent's by fewer standard errors than this.
 MERGE_BELOW = 2.0
-#: Pages that the wider rate counts as, and the share of bad pages that rejects.
+#: Pages that the parent's rate counts as, and the share of bad pages that rejects.
 PRIOR_WEIGHT = 5.0
 MAX_BAD = 0.7
 
@@ -73,25 +75,34 @@ def with_templates(pages: DataFrame) -> DataFrame:
 
 def template_verdicts(pages: DataFrame) -> DataFrame:
     """``host, template, verdict`` from pages with ``host, template`` and ``bad`` (null: unlabelled)."""
-    def counted(rows: DataFrame, *keys: str, name: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.sum("n").alias(f"{name}_n"), F.sum("b").alias(f"{name}_b"))
-
     leaves = pages.groupBy("host", "template").agg(
         F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("b"))
-    leaves = leaves.withColumn("branch", F.regexp_replace("template", r"[^/]*[^/*][^/]*(?=(/\*)*$)", "*"))
-    everywhere = leaves.agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
-    rows = (leaves.join(counted(leaves, "host", "branch", name="branch"), ["host", "branch"])
-            .join(counted(leaves, "template", name="same"), "template").crossJoin(F.broadcast(everywhere)))
-
-    def smoothed(b: str, n: str, prior: Column) -> Column:
-        return (F.col(b) + PRIOR_WEIGHT * prior) / (F.col(n) + PRIOR_WEIGHT)
-
-    wide = smoothed("same_b", "same_n", smoothed("all_b", "all_n", F.lit(0.0)))
-    branch = smoothed("branch_b", "branch_n", wide)
-    error = F.sqrt(branch * (1 - branch) / F.greatest("n", F.lit(1)))
-    apart = F.abs(F.col("b") - branch * F.col("n")) > MERGE_BELOW * error * F.col("n")
-    purity = F.when((F.col("n") > 0) & ~apart, branch).otherwise(smoothed("b", "n", wide))
-    return rows.select("host", "template", F.when(purity > MAX_BAD, "block").otherwise("allow").alias("verdict"))
+    leaves = leaves.withColumn("_segments", F.filter(F.split("template", "/", -1), lambda s: s != ""))
+    branches = F.transform(F.sequence(F.lit(0), F.size("_segments")),
+                           lambda i: F.xxhash64(F.slice("_segments", F.lit(1), i)))
+    steps = leaves.select("host", "template", "n", "b", F.posexplode(branches).alias("depth", "branch"))
+    own = steps.groupBy("host", "branch").agg(F.sum("n").alias("own_n"), F.sum("b").alias("own_b"))
+    every = own.groupBy("branch").agg(F.sum("own_n").alias("all_n"), F.sum("own_b").alias("all_b"))
+    paths = (steps.select("host", "template", "depth", "branch").join(own.join(every, "branch"), ["host", "branch"])
+             .groupBy("host", "template").agg(F.sort_array(F.collect_list(
+                 F.struct("depth", "own_n", "own_b", "all_n", "all_b"))).alias("path")))
+
+    def smoothed(b: Column, n: Column, prior: Column) -> Column:
+        return (b + PRIOR_WEIGHT * prior) / (n + PRIOR_WEIGHT)
+
+    def down(start: Column, name: str) -> Column:
+        """The rate at the end of the path: a branch keeps its parent's unless its own pages clearly differ."""
+        def step(rate: Column, branch: Column) -> Column:
+            n, b = branch[f"{name}_n"], branch[f"{name}_b"]
+            apart = F.abs(b - rate * n) > MERGE_BELOW * F.sqrt(rate * (1 - rate) * n)
+            return F.when(apart, smoothed(b, n, rate)).otherwise(rate)
+        return F.aggregate(F.slice("path", 2, F.size("path")), start, step)
+
+    root = F.col("path")[0]
+    overall = smoothed(root["all_b"], root["all_n"], F.lit(0.0))
+    purity = F.when(root["own_n"] > 0, down(smoothed(root["own_b"], root["own_n"], overall), "own")).otherwise(
+        down(overall, "all"))
+    return paths.select("host", "template", F.when(purity > MAX_BAD, "block").otherwise("allow").alias("verdict"))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:

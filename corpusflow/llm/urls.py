@@ -27,7 +27,6 @@ RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
-DEPTH = 4
 #: A segment is variable if its depth holds this many values on the host and they repeat this little.
 MANY_VALUES = 20
 MAX_MEAN_REPEATS = 20
@@ -58,8 +57,8 @@ def match_rules(host: Column, path: Column, rules: Sequence[tuple[str, str]]) ->
 
 
 def with_templates(pages: DataFrame) -> DataFrame:
-    """Add ``template``: the first ``DEPTH`` path segments, variable ones as ``*``."""
-    segments = F.slice(F.filter(F.split("path", "/", -1), lambda s: s != ""), 1, DEPTH)
+    """Add ``template``: all path segments, variable ones as ``*``."""
+    segments = F.filter(F.split("path", "/", -1), lambda s: s != "")
     marked = F.transform(segments, lambda s: F.when(F.regexp_like(s, F.lit(r"[0-9]|^.{24,}$")), "*").otherwise(s))
     pages = pages.withColumn("_segments", marked)
     values = (pages.select("host", F.posexplode("_segments").alias("_depth", "_value"))

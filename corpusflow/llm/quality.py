@@ -3,8 +3,10 @@
 A rule rejects a text when one of its measures exceeds a cutoff. For each
 stratum (a language), labelled texts decide how low the cutoff may go: it must
 reject at most a stated share of good texts, shown by an exact binomial test.
-The allowed error is divided by the number of tests, so all chosen cutoffs
-hold together. Everything is computed with Spark SQL functions.
+A rule's cutoffs are tested from lenient to strict up to the first failure, so
+they share one error. It is divided among rules and strata, so all chosen
+cutoffs hold together. Languages with too few labels for any proof form one
+stratum. Everything is computed with Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -134,27 +136,36 @@ def safe_cutoffs(labelled: DataFrame) -> DataFrame:
     """``stratum, rule, cutoff``: the strictest cutoff of each rule proven safe there.
 
     ``labelled`` holds good texts with ``stratum`` and the columns of
-    ``measured``. A rule without a safe cutoff gets no row and rejects nothing.
+    ``measured``. Strata too small to prove any cutoff are tested as one. A rule
+    without a safe cutoff gets no row and rejects nothing.
     """
     found = measures()
     tries = F.explode(F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"), (found[rule] > c).alias("rejected"))
         for rule, cutoffs in CUTOFFS.items() for c in cutoffs]))
-    tests = (labelled.select("stratum", tries.alias("t")).groupBy("stratum", "t.rule", "t.cutoff")
-             .agg(F.count_if("t.rejected").alias("k"), F.count(F.lit(1)).alias("n")))
-    n_tests = F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))
+    counts = (labelled.select("stratum", tries.alias("t")).groupBy("stratum", "t.rule", "t.cutoff")
+              .agg(F.count_if("t.rejected").alias("k"), F.count(F.lit(1)).alias("n")))
     p = MAX_FALSE_REJECTIONS
+    # One test for each rule of a stratum, which has a row for each cutoff.
+    n_tests = (F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))
+               * len(CUTOFFS) / sum(map(len, CUTOFFS.values())))
+    enough = F.pow(F.lit(1 - p), F.col("n")) * F.col("n_tests") <= ERROR
+    tests = (counts.withColumn("n_tests", n_tests).withColumn("alone", F.when(enough, F.col("stratum")))
+             .groupBy("alone", "rule", "cutoff")
+             .agg(F.sum("k").alias("k"), F.sum("n").alias("n"), F.collect_set("stratum").alias("strata")))
+    # A stricter cutoff rejects no fewer texts, so the strictest safe one comes before the first failure.
     safe = (F.col("k") < F.col("n") * p) & (binomial_tail(F.col("k"), F.col("n"), p) * F.col("n_tests") <= ERROR)
-    return tests.withColumn("n_tests", n_tests).where(safe).groupBy("stratum", "rule").agg(
-        F.min("cutoff").alias("cutoff"))
+    return (tests.withColumn("n_tests", n_tests).where(safe)
+            .select(F.explode("strata").alias("stratum"), "rule", "cutoff")
+            .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")))
 
 
 def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``measured`` plus ``kept``: false if a basic rule or a safe cutoff rejects the text.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1: good). Texts of a stratum
-    without enough labels face the basic rules only; a null language is a
-    stratum of its own. Repeated rows are judged alike.
+    ``labels`` has ``doc_id`` and ``quality`` (1: good). Texts of a language
+    without labels, or of the small ones if they have too few together, face the
+    basic rules only; null counts as a language. Repeated rows are judged alike.
     """
     rows = stored(measured(docs).withColumn("stratum", F.concat(F.lit("lang "), F.coalesce("lang", F.lit("")))),
                   "text-measures")

@@ -1,7 +1,9 @@
 """Benchmark decontamination: short test items inside documents of any length.
 
 An item counts as leaked if a document holds at least 0.8 of its five-word
-shingles. Items are partitioned by size. Each keeps its ``SKETCH`` smallest
+shingles. An item of fewer words leaks into every document that holds its words
+in a row: it is searched as one shingle of its own length. Items are partitioned
+by size. Each keeps its ``SKETCH`` smallest
 shingle hashes (its MinHash sketch), and the largest of these bounds what the
 partition needs: documents are searched only for their shingles below it.
 A document's own share of small hashes grows with its length, so long ones
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm.words import shingle_sets
+from corpusflow.llm.words import shingle_sets, text_blocks, word_hashes
 from corpusflow.session import table_path
 
 SHINGLE = 5
@@ -31,7 +33,7 @@ BLOCK_TEXT = 32 << 20
 
 
 class ItemIndex:
-    """Sketches and full shingle sets of one block of items."""
+    """Sketches and full shingle sets of items whose shingles have the same length."""
 
     def __init__(self, ids: np.ndarray, sets: list[np.ndarray]):
         self.ids, self.sets = ids, sets
@@ -64,23 +66,32 @@ class ItemIndex:
                 yield int(self.ids[i]), shared, len(self.sets[i])
 
 
-def item_blocks(items: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes over all items with ``item_id`` and ``text``, each of about ``BLOCK_TEXT`` bytes."""
+def index_items(ids: np.ndarray, texts: pa.Array) -> dict[int, ItemIndex]:
+    """Words in a shingle -> index over the items searched by such shingles; wordless ones are left out."""
+    counts = [np.bincount(word_hashes(data, bounds)[0], minlength=len(bounds) - 1)
+              for _, data, bounds in text_blocks(texts)]
+    words = np.minimum(np.concatenate([np.empty(0, np.int64), *counts]), SHINGLE)
+    return {int(k): ItemIndex(ids[words == k], [
+        s for _, sets in shingle_sets(texts.filter(pa.array(words == k)), int(k)) for s in sets])
+        for k in np.unique(words[words > 0])}
+
+
+def item_blocks(items: DataFrame) -> Iterator[dict[int, ItemIndex]]:
+    """Indexes over all items with ``item_id`` and ``text``, each for about ``BLOCK_TEXT`` bytes."""
     rows = items.where("item_id is not null").select("item_id", "text")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = -(-total // BLOCK_TEXT)
     for block in range(n_blocks):
         part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
-        column = part["text"].combine_chunks()
-        yield ItemIndex(part["item_id"].to_numpy(), [s for _, sets in shingle_sets(column, SHINGLE) for s in sets])
+        yield index_items(part["item_id"].to_numpy(), part["text"].combine_chunks())
 
 
 def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, item_id, shared, item_shingles`` for every document holding an item.
 
     Null or wordless texts hold nothing, and wordless items are nowhere. Items
-    of fewer than five words count as one shingle and match only texts that
-    consist of them. Repeated rows give repeated hits.
+    of fewer than five words count as one shingle. Repeated rows give repeated
+    hits.
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, shared long, item_shingles long"
@@ -91,10 +102,11 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         def search(batches: Iterable[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, hits = batch.column(0).to_pylist(), []
-                for first, sets in shingle_sets(batch.column(1), SHINGLE):
-                    for i, shingles in enumerate(sets, first):
-                        if len(shingles):
-                            hits += [(ids[i], *hit) for hit in held.value.hits(shingles)]
+                for length, items in held.value.items():
+                    for first, sets in shingle_sets(batch.column(1), length):
+                        for i, shingles in enumerate(sets, first):
+                            if len(shingles):
+                                hits += [(ids[i], *hit) for hit in items.hits(shingles)]
                 if hits:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, pa.int64()) for c in zip(*hits)],

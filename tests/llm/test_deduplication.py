@@ -115,6 +115,15 @@ def test_leaked_items_equal_brute_force(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and expected
 
 
+def test_items_of_few_words_are_found_inside_documents(spark):
+    docs = ["so The quick brown fox ran off", "the quick red fox", "quick", "brown fox", None, "a b c d e"]
+    items = ["the quick", "quick", "quick brown fox ran", "fox brown", "", None, "b c d", "a b c d e"]
+    found = leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                  spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.item_id, r.doc_id) for r in found) == [
+        (0, 0), (0, 1), (1, 0), (1, 1), (1, 2), (2, 0), (6, 5), (7, 5)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert near_duplicates(docs).count() == 0

@@ -41,21 +41,22 @@ class Model:
     emit: tuple[np.ndarray, ...]
 
 
-def lines_of(text: str | None) -> tuple[list[str], np.ndarray]:
-    """Non-blank lines without their markers, and their features."""
-    lines, features, blank = [], [], False
+def lines_of(text: str | None) -> tuple[list[str], list[list[str]], np.ndarray]:
+    """Non-blank lines without their markers, the blank lines before each, and their features."""
+    lines, gaps, features, blank = [], [], [], []
     for line in (text or "").split("\n"):
         if not line.strip():
-            blank = True
+            blank.append(line)
             continue
         marker = MARKER.match(line)
         body = line[marker.end():] if marker else line
         kind = KINDS.index(MARKERS[marker[1].lower()]) if marker else 0
         length = int(np.searchsorted([40, 120, 400], len(body)))
-        features.append((kind, int(blank), int(not lines), int("?" in body), length))
+        features.append((kind, int(bool(blank)), int(not lines), int("?" in body), length))
         lines.append(body)
-        blank = False
-    return lines, np.array(features, np.int64).reshape(-1, len(SIZES))
+        gaps.append(blank)
+        blank = []
+    return lines, gaps, np.array(features, np.int64).reshape(-1, len(SIZES))
 
 
 def fit(labelled: DataFrame) -> Model:
@@ -70,7 +71,7 @@ def fit(labelled: DataFrame) -> Model:
         counts = [np.zeros(shape) for shape in shapes]
         for frame in frames:
             for text, states in zip(frame["text"], frame["states"]):
-                states, features = np.asarray(states, np.int64), lines_of(text)[1]
+                states, features = np.asarray(states, np.int64), lines_of(text)[2]
                 if len(states) and len(states) == len(features):
                     counts[0][states[0]] += 1
                     np.add.at(counts[1], (states[:-1], states[1:]), 1)
@@ -112,21 +113,23 @@ def render(role: Column, text: Column) -> Column:
 def parse_transcripts(transcripts: DataFrame, model: Model) -> DataFrame:
     """``conv_id, turn, role, text, rendered`` of transcripts with ``conv_id`` and ``text``.
 
-    Null and blank transcripts have no turns. Turn numbers start at 0; blank
-    lines are dropped. Text that looks like a canonical tag is defused.
+    Null and blank transcripts have no turns. Turn numbers start at 0. Blank
+    lines stay inside a turn and are dropped between turns. Text that looks like
+    a canonical tag is defused.
     """
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             turns = []
             for conv, text in zip(frame["conv_id"], frame["text"]):
-                lines, features = lines_of(text)
+                lines, gaps, features = lines_of(text)
                 if not lines:
                     continue
                 own: list[tuple[int, list[str]]] = []
-                for line, state in zip(lines, viterbi(model, features)):
+                for line, gap, state in zip(lines, gaps, viterbi(model, features)):
                     if state % 2 == 0 or not own or own[-1][0] != state // 2:
-                        own.append((int(state) // 2, []))
-                    own[-1][1].append(line)
+                        own.append((int(state) // 2, [line]))
+                    else:
+                        own[-1][1].extend([*gap, line])
                 turns += [(conv, i, ROLES[role], "\n".join(body)) for i, (role, body) in enumerate(own)]
             yield pd.DataFrame(turns, columns=["conv_id", "turn", "role", "text"])
 

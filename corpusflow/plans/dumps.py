@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from corpusflow.functions.text import REFERENCE_CORPUS_SIZE, is_blank
 from corpusflow.operators import tfidf
 from corpusflow.plans.articles import render_text_lines
+from corpusflow.session import new_dir
 from corpusflow.sources import views
+from corpusflow.sources.files import write_lines
 from corpusflow.sources.tables import read_table
 
 
@@ -77,7 +79,18 @@ def dump_scores(rows: DataFrame, corpus_size: int = REFERENCE_CORPUS_SIZE) -> Da
     return tfidf.scored_postings(bags, corpus_size)
 
 
-def tfidf_dumps_to_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One text line ``(name,[(term,score),...])`` per article name of the dumps."""
-    rows = view_dump_rows(spark, base_dir)
-    return render_text_lines(dump_scores(rows))
+def tfidf_dumps_to_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one text line ``(name,[(term,score),...])`` per article name of the dumps to a new folder.
+
+    Unusable files go to ``<out_dir>-rejects`` with path and reason. Returns
+    ``docName, line``, kept in a table so that scores are computed once: the
+    text lines do not give the names back.
+    """
+    target, table = out_dir or new_dir(spark, "dump-vectors"), new_dir(spark, "dump-vectors-table")
+    decoded = decode_dumps(dump_files(spark, base_dir))
+    dump_rejects(decoded).write.mode("errorifexists").json(f"{target}-rejects")
+    scored = render_text_lines(dump_scores(dump_rows(decoded)))
+    scored.write.parquet(table)
+    lines = spark.read.schema(scored.schema).parquet(table)
+    write_lines(lines, "line", target)
+    return lines

@@ -237,6 +237,17 @@ def test_empty_dump_files_are_rejected(spark, scratch):
     assert spark.read.json(f"{scratch}/out-rejects").count() == 2
 
 
+def test_dump_vectors_and_rejects_are_written(spark, data_root, scratch):
+    from corpusflow.plans import dumps
+    base = f"{data_root}/sf0.001"
+    lines = dumps.tfidf_dumps_to_files(spark, base, f"{scratch}/out").collect()
+    written = [r.value for r in spark.read.text(f"{scratch}/out").collect()]
+    assert lines and sorted(written) == sorted(r.line for r in lines)
+    rejects = spark.read.schema("path string, reason string").json(f"{scratch}/out-rejects").collect()
+    expected = dumps.view_dump_rejects(spark, base).select("path", "reason").collect()
+    assert expected and sorted(rejects) == sorted(expected)
+
+
 def test_numbers_do_not_depend_on_settings(spark):
     from corpusflow.operators.ranking import dense_index
     names = spark.range(500).selectExpr("concat('n', id) as name")

@@ -124,14 +124,18 @@ def is_complete_json(text: Column) -> Column:
 
 def json_type(raw: Column | str) -> Column:
     """JSON type of a text value: null, string, number, boolean, array,
-    object, or ``invalid`` when the text is not one complete JSON value."""
+    object, or ``invalid`` when the text is not one complete JSON value.
+
+    The first character of a complete value tells its type."""
     text = col_of(raw)
-    parsed = F.when(is_complete_json(text), F.try_parse_json(text))
-    return json_type_of_variant(parsed, invalid_when_null=True)
+    first = F.substring(F.ltrim(F.translate(text, "\t\r\n", "   ")), 1, 1)
+    return (F.when(~is_complete_json(text), "invalid")
+            .when(first == "n", "null").when(first == '"', "string").when(first.isin("t", "f"), "boolean")
+            .when(first == "[", "array").when(first == "{", "object").otherwise("number"))
 
 
-def json_type_of_variant(v: Column, invalid_when_null: bool = False) -> Column:
-    """JSON type name of a variant value; SQL null means a missing value."""
+def json_type_of_variant(v: Column) -> Column:
+    """JSON type name of a variant value; a missing value counts as null."""
     kind = F.schema_of_variant(v)
     typed = (F.when(F.is_variant_null(v), F.lit("null"))
              .when(kind == "STRING", F.lit("string"))
@@ -139,5 +143,4 @@ def json_type_of_variant(v: Column, invalid_when_null: bool = False) -> Column:
              .when(kind.startswith("ARRAY"), F.lit("array"))
              .when(kind.startswith("OBJECT"), F.lit("object"))
              .otherwise(F.lit("number")))
-    missing = F.lit("invalid") if invalid_when_null else F.lit("null")
-    return F.when(v.isNull(), missing).otherwise(typed)
+    return F.when(v.isNull(), "null").otherwise(typed)

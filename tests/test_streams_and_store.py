@@ -2,6 +2,7 @@
 
 import json
 import os
+from urllib.parse import parse_qs, urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,13 +129,14 @@ class FakeStore:
                                     else {"id": d["_id"], "ok": True} for d in docs])
         if "limit=0" in url:
             return 200, json.dumps({"total_rows": self.size, "offset": 0, "rows": []})
-        skip = int(url.split("skip=")[1].split("&")[0])
-        failures = [r for r in FakeStore.requests if f"skip={skip}&" in r[1]]
-        if skip == 100 and len(failures) == 1:
+        query = {k: v[0] for k, v in parse_qs(urlsplit(url).query).items()}
+        first = int(query.get("startkey", 0)) + int(query["skip"])
+        failures = [r for r in FakeStore.requests if r[1] == url]
+        if first == 100 and len(failures) == 1:
             return 500, '{"error": "unknown_error", "reason": "timeout"}'
         rows = [{"id": f"d{i}", "key": i, "value": {"_id": f"d{i}", "docName": f"g/{i}", "text": "words here"}}
-                for i in range(skip, min(skip + 100, self.size))]
-        return 200, json.dumps({"total_rows": self.size, "offset": skip, "rows": rows})
+                for i in range(first, min(first + 100, self.size))]
+        return 200, json.dumps({"total_rows": self.size, "offset": first, "rows": rows})
 
 
 @pytest.fixture()
@@ -148,7 +150,9 @@ def store_options():
 def test_reader_plans_pages_retries_and_keeps_every_attempt(store_options):
     reader = docstore.DocStoreReader(store_options)
     parts = reader.partitions()
-    assert [p.offsets for p in parts] == [[0], [100], [200]]
+    assert [(p.start, p.end) for p in parts] == [(0, 100), (100, 200), (200, 300)]
+    wide = docstore.DocStoreReader(store_options | {"tasks": "1"}).partitions()
+    assert [(p.start, p.end) for p in wide] == [(0, 300)]
     fetched = [row for p in parts for row in reader.read(p)]
     assert [(r[2], r[4]) for r in fetched] == [(0, 200), (100, 500), (100, 200), (200, 200)]
     assert len({r[0] for r in fetched}) == len(fetched)
@@ -204,12 +208,12 @@ def test_reduced_view_scan_equals_plain_json(spark, data_root):
             rows = json.loads(r.body)["rows"] if r.status == 200 else None
         except (ValueError, KeyError):
             continue
-        view = r.db_name, r.view_name
+        view = r.db_name, r.view_name, r.query
         if rows is not None and (view not in latest or (r.fetched_at, r.fetch_id) > latest[view][0]):
             latest[view] = (r.fetched_at, r.fetch_id), rows
     expected = {(*view, i): (row["key"], row["value"]) for view, (_, rows) in latest.items()
                 for i, row in enumerate(rows)}
-    found = {(r.db_name, r.view_name, r.position): (json.loads(r.key_json), json.loads(r.value_json))
+    found = {(r.db_name, r.view_name, r.query, r.position): (json.loads(r.key_json), json.loads(r.value_json))
              for r in views.reduced_view_scan(spark, base).collect()}
     assert found == expected and expected
 

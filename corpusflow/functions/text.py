@@ -15,6 +15,8 @@ way Unicode lowercasing does (the Kelvin sign lowercases to ``k``).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +56,11 @@ def terms(text: Column | str, min_length: int = MIN_TERM_LENGTH) -> Column:
     return F.regexp_extract_all(lowered, F.lit(pattern), 0)
 
 
+def terms_of(text: str) -> list[str]:
+    """The terms of one text that is not in a table."""
+    return re.findall(TERM_PATTERN, text.translate(str.maketrans(UPPER, LOWER)))
+
+
 def is_blank(c: Column | str) -> Column:
     """True when the string is empty or only white space (null stays null)."""
     return col_of(c).rlike(BLANK_PATTERN)

@@ -110,6 +110,33 @@ def merge_revisions(cands: DataFrame) -> DataFrame:
     return merged.select("_id", "w.*", "deleted_before")
 
 
+def upsert(current: DataFrame, newer: DataFrame) -> DataFrame:
+    """Merge the ``candidates`` of newer changes into documents merged before; same columns as ``current``."""
+    known = current.unionByName(newer.withColumn("deleted_before", F.col("deleted")))
+    merged = merge_revisions(known.drop("deleted_before"))
+    before = known.groupBy("_id").agg(F.bool_or("deleted_before").alias("deleted_before"))
+    return merged.drop("deleted_before").join(before, "_id").select(current.columns)
+
+
+def revision_spans(written: DataFrame) -> DataFrame:
+    """``_id, _rev, valid_from, valid_to`` of the revisions that were ever current.
+
+    ``written`` has ``_id, _rev, written_at`` once per revision. At any moment the
+    highest revision written by then is current. Times are compared in blocks of a
+    week, so a document that is edited all the time needs no task of its own.
+    """
+    rank = F.struct(generation("_rev").alias("generation"), F.col("_rev"))
+    week = 7 * 86400 * 1_000_000
+    at_once = written.groupBy("_id", F.unix_micros("written_at").alias("at")).agg(F.max(rank).alias("rank"))
+    seen = prefix_max(at_once, "at", "rank", "seen", ["_id"], week)
+    current = seen.where("seen is null or rank > seen").select(
+        "_id", F.col("rank._rev").alias("_rev"), (-F.col("at")).alias("back"))
+    # Backwards in time, the latest moment before a row is the start of the next revision.
+    spans = prefix_max(current.withColumn("start", F.col("back")), "back", "start", "next", ["_id"], week)
+    return spans.select("_id", "_rev", F.timestamp_micros(-F.col("back")).alias("valid_from"),
+                        F.timestamp_micros(-F.col("next")).alias("valid_to"))
+
+
 def live(merged: DataFrame) -> DataFrame:
     """Documents whose winning revision is not a deletion."""
     return merged.where(~F.col("deleted"))

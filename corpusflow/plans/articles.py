@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions import formats, text
 from corpusflow.functions.text import REFERENCE_CORPUS_SIZE
-from corpusflow.operators import ranking, tfidf
-from corpusflow.sources.tables import articles
+from corpusflow.operators import ranking, search_index, tfidf
+from corpusflow.session import new_dir
+from corpusflow.sources.tables import articles, read_table
 
 ROW_KEYS = ["row_id", "docName"]
 
@@ -227,15 +228,19 @@ def name_vector_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def term_search(spark: SparkSession, base_dir: str, q: str = "kernel driver optics lens bikes",
-                k: int = 20) -> DataFrame:
+                k: int = 20, index_dir: str | None = None) -> DataFrame:
     """Rank names by the summed score of their entries for the query's terms.
 
+    With the ``index_dir`` of a stored search index, only the blocks of these terms are read.
+
     Only postings of query terms are built: each row's term count still comes
     from its whole text, and df is counted for the query terms alone, so the
     work is one pass over the export plus a join with a table of at most the
     query's terms.
     """
-    query_terms = spark.createDataFrame([(t,) for t in sorted(set(_query_terms(q)))], "term string")
+    if index_dir:
+        return search_index.search_names(spark, index_dir, q, k)
+    query_terms = spark.createDataFrame([(t,) for t in sorted(set(text.terms_of(q)))], "term string")
     rows = tfidf.with_terms(_records(spark, base_dir), ROW_KEYS)
     hits = (rows.select(*ROW_KEYS, "total", F.explode("terms").alias("term"))
             .join(F.broadcast(query_terms), "term")
@@ -250,12 +255,6 @@ def term_search(spark: SparkSession, base_dir: str, q: str = "kernel driver opti
     return top.select("rank", "docName", "relevance", "matched_terms")
 
 
-def _query_terms(q: str) -> list[str]:
-    import re
-    lowered = q.translate(str.maketrans(text.UPPER, text.LOWER))
-    return re.findall(text.TERM_PATTERN, lowered)
-
-
 def term_cooccurrence(spark: SparkSession, base_dir: str, min_rows: int = 50) -> DataFrame:
     """Pairs of terms found together in at least ``min_rows`` export rows.
 
@@ -291,6 +290,19 @@ def term_cooccurrence(spark: SparkSession, base_dir: str, min_rows: int = 50) ->
         F.when(first, F.col("df_y")).otherwise(F.col("df_x")).alias("df_b"))
 
 
+def batch_search(spark: SparkSession, base_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Store a search index of the export; answer the subject of every post in the text files from it.
+
+    Gives the ten most relevant rows for each subject. An earlier index in
+    ``index_dir`` is replaced when the new one is complete.
+    """
+    index_dir = index_dir or new_dir(spark, "search-index")
+    search_index.write_index(article_scores(spark, base_dir), index_dir)
+    subject = F.regexp_extract("value", r"(?s)^Subject: (.*?)\r?\z", 1)
+    lines = read_table(spark, base_dir, "text_lines", ["value"]).where(F.col("value").startswith("Subject: "))
+    return search_index.search_batch(spark, index_dir, lines.select(subject.alias("search")))
+
+
 # --- estimates ---------------------------------------------------------------
 
 def approx_vocabulary_size(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -441,7 +453,6 @@ def bulk_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tfidf_articles_to_vectors(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Write the name vectors as a new version of a vector table; read it back."""
-    from corpusflow.session import new_dir
     from corpusflow.sources.versioned import read_latest, write_version
     target = table_dir or new_dir(spark, "vector-table")
     write_version(name_vectors(spark, base_dir), target)
@@ -654,6 +665,19 @@ SELECT _id, _rev, count(*) AS rows, min(row_id) AS first_row_id,
 FROM articles GROUP BY _id, _rev HAVING count(*) >= 2
 """
 
+BATCH_SEARCH_SQL = SQL_ARTICLE_BAGS + """,
+asked AS (SELECT DISTINCT regexp_replace(substr(value, 10), '\\r$', '') AS search
+          FROM text_lines WHERE starts_with(value, 'Subject: ')),
+wanted AS (SELECT DISTINCT search, unnest(regexp_extract_all(translate(search, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                                                      'abcdefghijklmnopqrstuvwxyz'), '[a-z0-9]{3,}')) AS term
+           FROM asked),
+found AS (SELECT search, row_id, docName, round(sum(((n::DOUBLE / total) * 18828) / df), 9) AS relevance,
+                 count(*)::INT AS matched_terms
+          FROM wanted JOIN bags USING (term) JOIN totals USING (row_id) JOIN dfs USING (term) GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY search ORDER BY relevance DESC, row_id)::INT AS "rank" FROM found)
+SELECT search, "rank", row_id, docName, relevance, matched_terms FROM ranked WHERE "rank" <= 10
+"""
+
 ARTICLE_KEYS_SQL = """
 WITH k AS (SELECT row_id, key_json, CASE WHEN json_valid(key_json) THEN json_type(key_json::JSON) END AS t
            FROM articles)
@@ -685,7 +709,6 @@ SELECT count(DISTINCT docName) + max(CASE WHEN docName IS NULL THEN 1 ELSE 0 END
 def group_classifier(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predict every row's newsgroup; train on even row ids, save the model."""
     from corpusflow.operators.learning import train_group_classifier
-    from corpusflow.session import new_dir
     run = train_group_classifier(_records(spark, base_dir), model_dir or new_dir(spark, "group-classifier"))
     return run.predictions
 

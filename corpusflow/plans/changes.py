@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.functions.text import generation
+from corpusflow.functions.text import generation, words
 from corpusflow.operators import feed
+from corpusflow.session import new_dir
 from corpusflow.sources.tables import read_table
+from corpusflow.sources.versioned import latest_commit, read_latest, write_version
 
 
 def changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,12 +51,72 @@ def merged_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.merge_revisions(cands)
 
 
-def current_articles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The export with the feed applied: live winner per ``_id``."""
-    return (feed.live(merged_articles(spark, base_dir))
+def update_current(spark: SparkSession, table_dir: str, rows: DataFrame, feed_rows: DataFrame) -> None:
+    """Bring the table of current revisions up to date with the feed.
+
+    The first run starts from the exported ``rows``. Later ones read only changes
+    after the last ``seq`` that the table has seen; without any, nothing is written.
+    An interrupted run leaves the table as it was.
+    """
+    commit = latest_commit(spark, table_dir)
+    if commit is None:
+        once = feed.feed_once(feed_rows)
+        merged = feed.merge_revisions(feed.candidates(rows, once))
+    else:
+        feed_rows = feed_rows.where(F.col("seq") > commit.applied)
+        merged = feed.upsert(read_latest(spark, table_dir), feed.candidates(rows.limit(0), feed.feed_once(feed_rows)))
+    last = feed_rows.agg(F.max("seq")).first()[0]
+    if commit is None or last is not None:
+        write_version(merged, table_dir, applied=-1 if last is None else last)
+
+
+def current_articles(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The export with the feed applied: live winner per ``_id``, from the updated table in ``table_dir``."""
+    table_dir = table_dir or new_dir(spark, "current-articles")
+    update_current(spark, table_dir, export(spark, base_dir), changes(spark, base_dir))
+    return (feed.live(read_latest(spark, table_dir))
             .select("_id", "_rev", "docName", "text", "deleted_before", "updated_at"))
 
 
+def article_history(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Every revision that was ever current, with the time span in which it was.
+
+    The spans are worked out from all that is known, so late changes correct
+    earlier ones; the table in ``table_dir`` is replaced when the run succeeds.
+    """
+    table_dir = table_dir or new_dir(spark, "article-history")
+    known = feed.candidates(export(spark, base_dir), feed.feed_once(changes(spark, base_dir)))
+    revisions = known.groupBy("_id", "_rev").agg(
+        F.min("updated_at").alias("written_at"),
+        F.max_by(F.struct("deleted", "docName", "text"), feed.revision_order()).alias("r"))
+    spans = feed.revision_spans(known.groupBy("_id", "_rev").agg(F.min("updated_at").alias("written_at")))
+    write_version(spans.join(revisions, ["_id", "_rev"]).select("_id", "_rev", "valid_from", "valid_to", "r.*"), table_dir)
+    return read_latest(spark, table_dir)
+
+
+def word_count_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words whose frequency over all documents changes when the feed is applied to the export.
+
+    Only documents with a new current revision are counted again; their
+    differences are added to the counts of the export.
+    """
+    rows, once = export(spark, base_dir), feed.feed_once(changes(spark, base_dir))
+    before = feed.merge_revisions(feed.candidates(rows, once.limit(0)))
+    after = feed.merge_revisions(feed.candidates(rows, once))
+    # A change can bring the very revision that was exported, with another text.
+    same = F.col("n.from_feed") | ~F.col("n.row_id").eqNullSafe(F.col("o.row_id"))
+    changed = after.alias("n").join(before.alias("o"), "_id", "left").where(same).select(
+        F.when(~F.col("n.deleted"), F.col("n.text")).alias("new"), F.col("o.text").alias("old"))
+    moved = changed.select(F.explode(words("new")).alias("word"), F.lit(1).alias("n")).union(
+        changed.select(F.explode(words("old")), F.lit(-1)))
+    difference = moved.groupBy("word").agg(F.sum("n").alias("more")).where("more <> 0")
+    old = before.select(F.explode(words("text")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("old_frequency"))
+    new_frequency = F.col("old_frequency") + F.col("more")
+    action = F.when(F.col("old_frequency") == 0, "insert").when(new_frequency == 0, "delete").otherwise("update")
+    return difference.join(old, "word", "left").fillna(0, ["old_frequency"]).select(
+        "word", "old_frequency", new_frequency.alias("new_frequency"), action.alias("action"))
+
+
 def deleted_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export rows whose document's winning revision is a feed deletion."""
     rows = export(spark, base_dir)
@@ -175,3 +237,28 @@ j AS (SELECT k.*, greatest(coalesce(feed_gen, export_gen), coalesce(export_gen,
       FROM k LEFT JOIN e USING (_id))
 SELECT seq, _id, _rev, generation, known_generation FROM j WHERE generation < known_generation
 """
+
+ARTICLE_HISTORY_SQL = SQL_CANDIDATES + """,
+revisions AS (SELECT _id, _rev, any_value(generation) AS generation, min(updated_at) AS written_at FROM ranked GROUP BY ALL),
+latest AS (SELECT _id, _rev, deleted, docName, text FROM ranked
+           QUALIFY row_number() OVER (PARTITION BY _id, _rev ORDER BY seq DESC, row_id) = 1),
+current AS (SELECT a.* FROM revisions a WHERE NOT EXISTS (
+              FROM revisions b WHERE b._id = a._id AND b.written_at <= a.written_at
+              AND (b.generation, b._rev) > (a.generation, a._rev)))
+SELECT _id, _rev, written_at AS valid_from, lead(written_at) OVER (PARTITION BY _id ORDER BY written_at) AS valid_to,
+       deleted, docName, text
+FROM current JOIN latest USING (_id, _rev)
+"""
+
+SQL_COUNTED = "regexp_extract_all(coalesce(text, ''), '[A-Za-z0-9_]+')"
+
+WORD_COUNT_UPDATES_SQL = SQL_CANDIDATES + f""",
+exported AS (SELECT text FROM ranked WHERE NOT from_feed
+             QUALIFY row_number() OVER (PARTITION BY _id ORDER BY generation DESC, _rev DESC, row_id) = 1),
+old AS (SELECT word, count(*) AS n FROM (SELECT unnest({SQL_COUNTED}) AS word FROM exported) GROUP BY word),
+new AS (SELECT word, count(*) AS n FROM (SELECT unnest({SQL_COUNTED}) AS word FROM ranked WHERE rn = 1 AND NOT deleted)
+        GROUP BY word)
+SELECT word, coalesce(old.n, 0) AS old_frequency, coalesce(new.n, 0) AS new_frequency,
+       CASE WHEN old.n IS NULL THEN 'insert' WHEN new.n IS NULL THEN 'delete' ELSE 'update' END AS action
+FROM old FULL JOIN new USING (word) WHERE old.n IS DISTINCT FROM new.n
+"""

@@ -131,20 +131,22 @@ def spans(text: Column, rule: Rule, rank: int) -> Column:
 def find_secrets(texts: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     """``texts`` (with ``doc_key`` and ``text``) plus ``spans``, by start and then rule order.
 
-    A null text counts as empty and has no spans.
+    A null text counts as empty and has no spans. A column ``spans`` is replaced.
     """
     rules = list(rules)
     indexed = [rule for rule in rules if trigram_query(rule.pattern)]
     trigrams = {t for rule in indexed for clause in trigram_query(rule.pattern) for t in clause}
     kinds = candidates(trigram_postings(texts, trigrams), indexed)
-    text = F.coalesce("text", F.lit(""))
+    text = F.coalesce("texts.text", F.lit(""))
     found = []
     for rank, rule in enumerate(rules):
         own = spans(text, rule, rank)
         if rule in indexed:
-            own = F.when(F.array_contains("kinds", rule.kind), own)
+            own = F.when(F.array_contains("met.kinds", rule.kind), own)
         found.append(F.coalesce(own, F.array().cast(SPANS)))
-    return texts.join(kinds, "doc_key", "left").withColumn("spans", F.sort_array(F.concat(*found))).drop("kinds")
+    joined = texts.alias("texts").join(kinds.alias("met"), F.col("texts.doc_key") == F.col("met.doc_key"), "left")
+    return joined.select(*[F.col(f"texts.`{c}`") for c in texts.columns if c != "spans"],
+                         F.sort_array(F.concat(*found)).alias("spans"))
 
 
 def spans_text(found: Column) -> Column:

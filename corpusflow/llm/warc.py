@@ -42,17 +42,22 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_id(page: int) -> str:
+def record_id(page: int | None) -> str:
+    """Name of a page's record; a page without an id gets a name of its own at random."""
+    if page is None:
+        return f"<urn:uuid:{uuid.uuid4()}>"
     number = page % 2**64
     return RECORD_ID.format(number >> 48, number & (1 << 48) - 1)
 
 
-def page_of(name: str) -> int:
+def page_of(name: str) -> int | None:
+    if not name.startswith(RECORD_ID[:28]):
+        return None
     number = int(name[len("<urn:uuid:00000000-0000-0000-"):-1].replace("-", ""), 16)
     return number - 2**64 if number >= 2**63 else number
 
 
-def encode_record(page: int, url: str | None, payload: bytes, original: int | None) -> bytes:
+def encode_record(page: int | None, url: str | None, payload: bytes, original: int | None) -> bytes:
     """One record; with ``original`` a revisit that leaves the payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (b"" if original is not None else payload)
@@ -206,5 +211,6 @@ def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every crawled page to archives in the shared folder and return what reading them finds."""
     pages = spark.read.parquet(table_path(base_dir, "pages")).select("page_id", "url", F.col("html").alias("payload"))
     written = stored(write_archives(with_originals(pages), new_dir(spark, "archives")), "archive-paths")
-    return read_archives(written.repartition("path")).select(
+    # A task for each archive: the table of paths is too small for Spark to spread it by itself.
+    return read_archives(written.repartition(max(1, written.count()))).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -19,10 +19,14 @@ from corpusflow.llm.storage import stored
 from corpusflow.session import table_path
 
 
+#: Words that a benchmark item needs to condemn a document: shorter ones turn up in any text.
+LEAST_ITEM_WORDS = 8
+
+
 def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is among ``ids``; null is an id like any other."""
-    wanted = ids.select(F.col("doc_id").alias("_wanted"))
-    return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_wanted")), "left_semi")
+    wanted = ids.select(F.col("doc_id").alias("id")).alias("wanted")
+    return docs.alias("docs").join(wanted, F.col("docs.doc_id").eqNullSafe(F.col("wanted.id")), "left_semi")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -37,8 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    items = spark.read.parquet(table_path(base_dir, "benchmark"))
+    """Drop documents that hold a benchmark item of at least ``LEAST_ITEM_WORDS`` words."""
+    items = spark.read.parquet(table_path(base_dir, "benchmark")).where(word_count(F.col("text")) >= LEAST_ITEM_WORDS)
     return docs.join(leaks(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -6,11 +6,13 @@ values on a logarithmic scale. Equal registers are about as likely as the sets
 are similar, and registers of a union are the larger ones of its parts.
 
 1. Texts with equal sets become one.
-2. Bands of registers put similar texts side by side; neighbours are pairs.
+2. Bands of registers put similar texts into buckets, side by side. Each text is
+   paired with the first of its buckets and with its neighbours there.
 3. A pair stays if its most likely similarity, given both set sizes and how the
    registers compare, comes near the threshold.
-4. Pairs are verified on their full shingle sets: first the best pair of each
-   text, then all that still join different components.
+4. Pairs are verified on their full shingle sets: first the best pair that each
+   text has with the first of a bucket. Only pairs that still join different
+   components are looked at after that.
 5. Texts with more partners in a bucket than step 2 compares are searched by
    their rarest shared shingles, which finds every link left between components.
 """
@@ -131,7 +133,7 @@ def band_keys(sets: DataFrame) -> DataFrame:
 
 
 def neighbours(keys: DataFrame) -> DataFrame:
-    """``a, b``: ids at most ``REACH`` rows apart in a bucket, and each id with its bucket's first.
+    """``a, b, led``: ids at most ``REACH`` rows apart in a bucket, and each id with its bucket's first (``led``).
 
     An id with partners further away also has a row without ``b``. Buckets are
     streamed in order; a task holds a few batches, never a bucket.
@@ -144,7 +146,8 @@ def neighbours(keys: DataFrame) -> DataFrame:
             starts = np.maximum.accumulate(np.where(new_buckets != before, np.arange(len(new_ids)), -1))
             leaders = np.where(starts >= 0, new_ids[starts], leader)
             led = leaders != new_ids
-            found, kept, leader = [np.stack([leaders[led], new_ids[led]])], len(ids), leaders[-1]
+            first = np.unique(np.sort(np.stack([leaders[led], new_ids[led]]), 0), axis=1)
+            found, kept, leader = [], len(ids), leaders[-1]
             buckets, ids = np.concatenate([buckets, new_buckets]), np.concatenate([ids, new_ids])
             for step in range(1, REACH + 2):
                 late = np.arange(max(kept, step), len(ids))
@@ -153,11 +156,13 @@ def neighbours(keys: DataFrame) -> DataFrame:
             far = np.unique(found.pop())
             pairs = np.unique(np.sort(np.concatenate(found, 1), 0), axis=1)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([pairs[0], far])),
-                pa.concat_arrays([pa.array(pairs[1]), pa.nulls(len(far), pa.int64())])], names=["a", "b"])
+                pa.array(np.concatenate([first[0], pairs[0], far])),
+                pa.concat_arrays([pa.array(first[1]), pa.array(pairs[1]), pa.nulls(len(far), pa.int64())]),
+                pa.array(np.arange(first.shape[1] + pairs.shape[1] + len(far)) < first.shape[1])], names=["a", "b", "led"])
             buckets, ids = buckets[-REACH - 1:], ids[-REACH - 1:]
 
-    return keys.repartition("bucket").sortWithinPartitions("bucket", "near", "id").mapInArrow(run, "a long, b long")
+    return keys.repartition("bucket").sortWithinPartitions("bucket", "near", "id").mapInArrow(
+        run, "a long, b long, led boolean")
 
 
 def likely_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -255,7 +260,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         return stored(verified(pairs, texts, shingle, percent), "links")
 
     near = stored(neighbours(band_keys(sets)).distinct(), "neighbours")
-    likely = stored(likely_pairs(near.where("b is not null"), sets, percent / 100), "likely-pairs")
+    likely = likely_pairs(near.where("led").select("a", "b"), sets, percent / 100)
+    likely = stored(likely, "likely-pairs")
     ends = likely.selectExpr("a as id", "*").union(likely.selectExpr("b as id", "*"))
     best = ends.groupBy("id").agg(F.max_by(F.struct("a", "b"), F.struct("estimate", "a", "b")).alias("p"))
     found = stored(components(linked(best.select("p.*").distinct())), "components")
@@ -269,8 +275,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         known = found.selectExpr(f"id as {column}", f"component_id as of_{column}")
         return ids.join(known, column, "left").withColumn(f"of_{column}", F.coalesce(f"of_{column}", column))
 
-    apart = component(component(likely.select("a", "b"), "a"), "b").where("of_a <> of_b").select("a", "b")
-    found = stored(components(stars(found).union(linked(stored(apart, "open-pairs")))), "components")
+    apart = component(component(near.where("b is not null").select("a", "b").distinct(), "a"), "b").where("of_a <> of_b")
+    likely = stored(likely_pairs(apart.select("a", "b"), sets, percent / 100), "open-pairs")
+    found = stored(components(stars(found).union(linked(likely))), "components")
     crowded = component(near.where("b is null").selectExpr("a as id"), "id").withColumnRenamed("of_id", "component")
     texts = documents.join(crowded, "id").dropDuplicates(["id"])
     found = components(stars(found).union(linked(stored(overlapping(texts, shingle, percent), "open-pairs"))))

@@ -110,8 +110,8 @@ def sketches(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def band_keys(sets: DataFrame) -> DataFrame:
-    """``bucket, near, id``: one row per set and band; ``near`` orders a bucket by the next bands."""
-    schema = "bucket long, near binary, id long"
+    """``bucket, near, id, component``: one row per set and band; ``near`` orders a bucket by the next bands."""
+    schema = "bucket long, near binary, id long, component long"
     width = BAND_SIZE * 2
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,42 +127,45 @@ def band_keys(sets: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(bucket.view(np.int64)),
                     pa.array([raw[i:i + 2 * width] for i in range(0, len(raw), 2 * width)], pa.binary()),
-                    pa.array(ids)], names=["bucket", "near", "id"])
+                    pa.array(ids), batch.column(2)], names=["bucket", "near", "id", "component"])
 
-    return sets.select("id", "registers").mapInArrow(run, schema)
+    return sets.select("id", "registers", "component").mapInArrow(run, schema)
 
 
-def neighbours(keys: DataFrame) -> DataFrame:
-    """``a, b, led``: ids at most ``REACH`` rows apart in a bucket, and each id with its bucket's first (``led``).
+def neighbours(keys: DataFrame, reach: int) -> DataFrame:
+    """``a, b``: ids at most ``reach`` rows apart in a bucket, and each id with its bucket's first.
 
-    An id with partners further away also has a row without ``b``. Buckets are
-    streamed in order; a task holds a few batches, never a bucket.
+    Ids of one component are not paired. An id with partners further away also has
+    a row without ``b``. Buckets are streamed in order; a task holds a few batches,
+    never a bucket.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets, ids, leader = *(np.empty(0, np.int64),) * 2, 0
+        buckets, ids, groups, leader, led_group = *(np.empty(0, np.int64),) * 3, 0, 0
         for batch in batches:
-            new_buckets, new_ids = (batch.column(i).to_numpy() for i in (0, 2))
+            new_buckets, new_ids, new_groups = (batch.column(i).to_numpy() for i in (0, 2, 3))
             before = np.concatenate([buckets[-1:] if len(buckets) else ~new_buckets[:1], new_buckets[:-1]])
             starts = np.maximum.accumulate(np.where(new_buckets != before, np.arange(len(new_ids)), -1))
             leaders = np.where(starts >= 0, new_ids[starts], leader)
-            led = leaders != new_ids
-            first = np.unique(np.sort(np.stack([leaders[led], new_ids[led]]), 0), axis=1)
-            found, kept, leader = [], len(ids), leaders[-1]
-            buckets, ids = np.concatenate([buckets, new_buckets]), np.concatenate([ids, new_ids])
-            for step in range(1, REACH + 2):
+            leader_groups = np.where(starts >= 0, new_groups[starts], led_group)
+            led = leader_groups != new_groups
+            found, far, kept = [np.stack([leaders[led], new_ids[led]])], np.empty(0, np.int64), len(ids)
+            leader, led_group = leaders[-1], leader_groups[-1]
+            buckets, ids, groups = (np.concatenate(x) for x in ((buckets, new_buckets), (ids, new_ids), (groups, new_groups)))
+            for step in range(1, reach + 2):
                 late = np.arange(max(kept, step), len(ids))
                 late = late[buckets[late] == buckets[late - step]]
-                found.append(np.stack([ids[late - step], ids[late]]))
-            far = np.unique(found.pop())
+                if step > reach:
+                    far = np.unique([ids[late - step], ids[late]])
+                late = late[groups[late] != groups[late - step]]
+                if step <= reach:
+                    found.append(np.stack([ids[late - step], ids[late]]))
             pairs = np.unique(np.sort(np.concatenate(found, 1), 0), axis=1)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([first[0], pairs[0], far])),
-                pa.concat_arrays([pa.array(first[1]), pa.array(pairs[1]), pa.nulls(len(far), pa.int64())]),
-                pa.array(np.arange(first.shape[1] + pairs.shape[1] + len(far)) < first.shape[1])], names=["a", "b", "led"])
-            buckets, ids = buckets[-REACH - 1:], ids[-REACH - 1:]
+                pa.array(np.concatenate([pairs[0], far])),
+                pa.concat_arrays([pa.array(pairs[1]), pa.nulls(len(far), pa.int64())])], names=["a", "b"])
+            buckets, ids, groups = (x[-reach - 1:] for x in (buckets, ids, groups))
 
-    return keys.repartition("bucket").sortWithinPartitions("bucket", "near", "id").mapInArrow(
-        run, "a long, b long, led boolean")
+    return keys.repartition("bucket").sortWithinPartitions("bucket", "near", "id").mapInArrow(run, "a long, b long")
 
 
 def likely_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -259,8 +262,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         texts = stored(documents.join(wanted, "id").dropDuplicates(["id"]), "pair-texts")
         return stored(verified(pairs, texts, shingle, percent), "links")
 
-    near = stored(neighbours(band_keys(sets)).distinct(), "neighbours")
-    likely = likely_pairs(near.where("led").select("a", "b"), sets, percent / 100)
+    def likely_neighbours(near: DataFrame) -> DataFrame:
+        return likely_pairs(near.where("b is not null"), sets, percent / 100)
+
+    alone = sets.withColumn("component", F.col("id"))
+    likely = likely_neighbours(neighbours(band_keys(alone), 0).distinct())
     likely = stored(likely, "likely-pairs")
     ends = likely.selectExpr("a as id", "*").union(likely.selectExpr("b as id", "*"))
     best = ends.groupBy("id").agg(F.max_by(F.struct("a", "b"), F.struct("estimate", "a", "b")).alias("p"))
@@ -275,9 +281,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         known = found.selectExpr(f"id as {column}", f"component_id as of_{column}")
         return ids.join(known, column, "left").withColumn(f"of_{column}", F.coalesce(f"of_{column}", column))
 
-    apart = component(component(near.where("b is not null").select("a", "b").distinct(), "a"), "b").where("of_a <> of_b")
-    likely = stored(likely_pairs(apart.select("a", "b"), sets, percent / 100), "open-pairs")
-    found = stored(components(stars(found).union(linked(likely))), "components")
+    grouped = component(sets.select("id", "registers"), "id").withColumnRenamed("of_id", "component")
+    near = stored(neighbours(band_keys(grouped), REACH).distinct(), "neighbours")
+    found = stored(components(stars(found).union(linked(stored(likely_neighbours(near), "open-pairs")))), "components")
     crowded = component(near.where("b is null").selectExpr("a as id"), "id").withColumnRenamed("of_id", "component")
     texts = documents.join(crowded, "id").dropDuplicates(["id"])
     found = components(stars(found).union(linked(stored(overlapping(texts, shingle, percent), "open-pairs"))))

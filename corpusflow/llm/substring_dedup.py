@@ -4,10 +4,12 @@ Equal strings share their smallest 50-byte gram by hash, so a text falls into
 runs of string starts with one such gram, its anchor.
 
 1. Anchors are counted over the corpus. An anchor found once has no repeats. If
-   all of its runs are equal as a whole, every string in them repeats.
-2. The other runs are cut out and meet in the task of their anchor, where a
-   hash-compared suffix sort finds the strings that really repeat. Anchors with
-   very many runs are sorted in parts, whose distinct strings are then merged.
+   a run occurs more than once as a whole, every string in it repeats.
+2. Runs that occur once may still share strings with other runs of their anchor.
+   One run of each kind is cut out, and they meet in the task of their anchor,
+   where a hash-compared suffix sort finds the strings that really repeat. Anchors
+   with very many kinds of runs are sorted in parts, whose distinct strings are
+   then merged.
 3. The bytes covered by repeated strings are removed.
 """
 
@@ -86,16 +88,33 @@ def anchors(texts: DataFrame) -> DataFrame:
         run, "key long, first int, n int, anchor long, content long, loops boolean")
 
 
+def settled(runs: DataFrame) -> DataFrame:
+    """``key, first, n, anchor, kinds, whole``: what is known of each run before sorting.
+
+    ``whole`` runs occur more than once. ``kinds`` is the number of different runs
+    to sort for the anchor, given for the first run of each kind; 0 for the others
+    and where no run of the anchor occurs only once.
+    """
+    kinds = runs.where("not whole").groupBy("anchor", "content").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "first")).alias("chosen"))
+    anchors_left = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("fewest"))
+    kinds = kinds.join(anchors_left.where("fewest = 1"), "anchor", "left")
+    chosen = F.col("chosen") == F.struct("key", "first")
+    return runs.join(kinds, ["anchor", "content"], "left").select(
+        "key", "first", "n", "anchor", F.coalesce(F.when(chosen, F.col("kinds")), F.lit(0)).alias("kinds"),
+        (F.col("whole") | (F.col("copies") > 1)).alias("whole"))
+
+
 def cut_runs(texts: DataFrame) -> DataFrame:
-    """``anchor, part, parts, key, first, bytes`` of the unsettled runs in ``texts.runs``."""
+    """``anchor, part, parts, key, first, bytes`` of the runs in ``texts.runs`` that are to be sorted."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for key, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
                 raw = text.encode()
                 for r in runs:
-                    if not r["whole"]:
-                        parts = -(-r["runs"] // PART_RUNS)
+                    if r["kinds"]:
+                        parts = -(-r["kinds"] // PART_RUNS)
                         part = xxhash.xxh3_64_intdigest(f"{key}:{r['first']}") % parts
                         found.append((r["anchor"], part, parts, key, r["first"],
                                       raw[r["first"]:r["first"] + r["n"] - 1 + LENGTH]))
@@ -210,11 +229,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     seen = stored(runs.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("runs"), F.min("content").alias("least"), F.max("content").alias("most"),
         F.max("loops").alias("loops")).where("runs > 1 or loops").selectExpr(
-        "anchor", "runs", "runs > 1 and least = most as whole"), "repeated-anchors")
-    found = runs.select("key", "first", "n", "anchor").join(seen, "anchor").groupBy("key").agg(
-        F.collect_set(F.struct("first", "n", "anchor", "runs", "whole")).alias("runs"))
+        "anchor", "runs > 1 and least = most as whole"), "repeated-anchors")
+    found = settled(stored(runs.drop("loops").join(seen, "anchor"), "repeated-runs")).groupBy("key").agg(
+        F.collect_set(F.struct("first", "n", "anchor", "kinds", "whole")).alias("runs"))
     texts = stored(docs.select("key", "text").join(found, "key"), "repeated-texts")
-    result = stored(sort_runs(cut_runs(texts.where(F.exists("runs", lambda r: ~r["whole"])))), "repeated-strings")
+    result = stored(sort_runs(cut_runs(texts.where(F.exists("runs", lambda r: r["kinds"] > 0)))), "repeated-strings")
     merged = result.where("h1 is not null").groupBy("h1", "h2").agg(
         F.count(F.lit(1)).alias("parts"), F.collect_list(F.struct("key", "first", "last")).alias("places"))
     merged = merged.where("parts > 1").select(F.inline("places")).where("key is not null")

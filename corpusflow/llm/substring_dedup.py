@@ -7,9 +7,10 @@ runs of string starts with one such gram, its anchor.
    a run occurs more than once as a whole, every string in it repeats.
 2. Runs that occur once may still share strings with other runs of their anchor.
    One run of each kind is cut out, and they meet in the task of their anchor,
-   where a hash-compared suffix sort finds the strings that really repeat. Anchors
-   with very many kinds of runs are sorted in parts, whose distinct strings are
-   then merged.
+   where a hash-compared suffix sort finds the strings that really repeat. Where
+   an anchor has very many kinds of runs, they are cut into pieces first, which
+   are settled in the same way. What is still too much for one sort is sorted in
+   parts, whose distinct strings are then merged.
 3. The bytes covered by repeated strings are removed.
 """
 
@@ -32,8 +33,11 @@ from corpusflow.session import table_path
 LENGTH, GRAM = 200, 50
 #: Enough for any position in a text, which has less than 2 GiB.
 PLACE_BITS = U(31)
-#: Runs of one anchor sorted together, and bytes of runs sorted at once.
+#: Different runs of one anchor sorted together.
 PART_RUNS = 512
+#: String starts in a piece of a run, and pieces held at once.
+PIECE, PIECE_ROWS = 16, 10_000
+#: Bytes of runs sorted at once.
 SORT_BYTES = 1 << 21
 
 
@@ -88,8 +92,8 @@ def anchors(texts: DataFrame) -> DataFrame:
         run, "key long, first int, n int, anchor long, content long, loops boolean")
 
 
-def settled(runs: DataFrame) -> DataFrame:
-    """``key, first, n, anchor, kinds, whole``: what is known of each run before sorting.
+def settled(runs: DataFrame, *more: str) -> DataFrame:
+    """``key, first, n, anchor, kinds, whole`` and ``more`` columns: what is known of each run before sorting.
 
     ``whole`` runs occur more than once. ``kinds`` is the number of different runs
     to sort for the anchor, given for the first run of each kind; 0 for the others
@@ -102,32 +106,66 @@ def settled(runs: DataFrame) -> DataFrame:
     chosen = F.col("chosen") == F.struct("key", "first")
     return runs.join(kinds, ["anchor", "content"], "left").select(
         "key", "first", "n", "anchor", F.coalesce(F.when(chosen, F.col("kinds")), F.lit(0)).alias("kinds"),
-        (F.col("whole") | (F.col("copies") > 1)).alias("whole"))
+        (F.col("whole") | (F.col("copies") > 1)).alias("whole"), *more)
 
 
 def cut_runs(texts: DataFrame) -> DataFrame:
-    """``anchor, part, parts, key, first, bytes`` of the runs in ``texts.runs`` that are to be sorted."""
+    """``anchor, kinds, key, first, bytes`` of the runs in ``texts.runs`` that are to be sorted."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for key, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
                 raw = text.encode()
-                for r in runs:
-                    if r["kinds"]:
-                        parts = -(-r["kinds"] // PART_RUNS)
-                        part = xxhash.xxh3_64_intdigest(f"{key}:{r['first']}") % parts
-                        found.append((r["anchor"], part, parts, key, r["first"],
-                                      raw[r["first"]:r["first"] + r["n"] - 1 + LENGTH]))
+                found += [(r["anchor"], r["kinds"], key, r["first"], raw[r["first"]:r["first"] + r["n"] - 1 + LENGTH])
+                          for r in runs if r["kinds"]]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=names)
 
-    names = ["anchor", "part", "parts", "key", "first", "bytes"]
+    names = ["anchor", "kinds", "key", "first", "bytes"]
     return texts.select("key", "text", "runs").mapInArrow(
-        run, "anchor long, part long, parts long, key long, first long, bytes binary")
+        run, "anchor long, kinds long, key long, first long, bytes binary")
+
+
+def pieces(runs: DataFrame) -> DataFrame:
+    """Runs cut into pieces of up to ``PIECE`` starts, with an ``anchor`` of their own: the bytes all of them cover.
+
+    Cuts lie at fixed distances from the anchor, so equal strings are in pieces
+    with equal new anchors. These are far longer, and few unlike strings share one.
+    No string repeats within a piece.
+    """
+    def batch_of(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=names)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for anchor, key, top, raw in zip(*(c.to_pylist() for c in batch.columns)):
+                data = np.frombuffer(raw, np.uint8)
+                hashes, inverse = prefix_hashes(data), powers(len(data) + 1)[1]
+                grams = mix((hashes[GRAM:] - hashes[:-GRAM]) * inverse[:len(data) - GRAM + 1])
+                places = np.flatnonzero(grams.view(np.int64) == anchor)
+                starts = np.arange(len(data) - LENGTH + 1)
+                at = places[np.searchsorted(places, starts)]
+                shared = at - (at - starts) // PIECE * PIECE
+                first = np.flatnonzero(np.append(True, shared[1:] != shared[:-1]))
+                ends = np.append(first[1:], len(starts)) - 1 + LENGTH
+                for a, b, core in zip(first.tolist(), ends.tolist(), shared[first].tolist()):
+                    core = raw[core:core + LENGTH - PIECE + 1]
+                    found.append((key, top + a, b - a - LENGTH + 1, *(
+                        xxhash.xxh3_64_intdigest(x) - 2**63 for x in (core, raw[a:b])), raw[a:b]))
+                    if len(found) == PIECE_ROWS:
+                        yield batch_of(found)
+                        found = []
+            if found:
+                yield batch_of(found)
+
+    names = ["key", "first", "n", "anchor", "content", "bytes"]
+    return runs.select("anchor", "key", "first", "bytes").mapInArrow(
+        run, "key long, first long, n long, anchor long, content long, bytes binary")
 
 
 def sort_runs(runs: DataFrame) -> DataFrame:
-    """Repeated strings among runs of equal anchor and part.
+    """Repeated strings among runs of equal anchor, from ``anchor, kinds, key, first, bytes``.
 
     Returns spans ``key, first, last`` of the starts of repeated strings. For
     anchors in several parts there are also rows with hashes ``h1, h2``: the
@@ -187,6 +225,9 @@ def sort_runs(runs: DataFrame) -> DataFrame:
         if waiting:
             yield from found_in(pa.Table.from_batches(waiting))
 
+    parts = F.ceil(F.col("kinds") / PART_RUNS)
+    runs = runs.select("anchor", F.pmod(F.xxhash64("key", "first"), parts).alias("part"), parts.alias("parts"),
+                       "key", "first", "bytes")
     ordered = runs.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
     return ordered.mapInArrow(run, schema)
 
@@ -233,11 +274,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = settled(stored(runs.drop("loops").join(seen, "anchor"), "repeated-runs")).groupBy("key").agg(
         F.collect_set(F.struct("first", "n", "anchor", "kinds", "whole")).alias("runs"))
     texts = stored(docs.select("key", "text").join(found, "key"), "repeated-texts")
-    result = stored(sort_runs(cut_runs(texts.where(F.exists("runs", lambda r: r["kinds"] > 0)))), "repeated-strings")
+    cut = stored(cut_runs(texts.where(F.exists("runs", lambda r: r["kinds"] > 0))), "cut-runs")
+    crowded = F.col("kinds") > PART_RUNS
+    finer = stored(settled(stored(pieces(cut.where(crowded)).withColumn("whole", F.lit(False)), "pieces"), "bytes")
+                   .where("whole or kinds > 1"), "settled-pieces")
+    result = stored(sort_runs(cut.where(~crowded).unionByName(finer.where("kinds > 1").select(cut.columns))),
+                    "repeated-strings")
     merged = result.where("h1 is not null").groupBy("h1", "h2").agg(
         F.count(F.lit(1)).alias("parts"), F.collect_list(F.struct("key", "first", "last")).alias("places"))
     merged = merged.where("parts > 1").select(F.inline("places")).where("key is not null")
-    spans = result.where("h1 is null").select("key", "first", "last").union(merged).groupBy("key").agg(
+    whole = finer.where("whole").selectExpr("key", "first", "first + n - 1 as last")
+    spans = result.where("h1 is null").select("key", "first", "last").union(merged).union(whole).groupBy("key").agg(
         F.collect_list(F.struct("first", "last")).alias("spans"))
     return without_spans(texts.dropDuplicates(["key"]).join(spans, "key", "left"))
 

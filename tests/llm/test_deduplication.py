@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from corpusflow.llm import substring_dedup
 from corpusflow.llm.components import components
 from corpusflow.llm.decontaminate import leaks
 from corpusflow.llm.near_dedup import near_duplicates
@@ -76,7 +77,9 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(41)}, 80: 80, 90: 80}
 
 
-def test_repeated_strings_equal_brute_force(spark):
+@pytest.mark.parametrize("part_runs", [substring_dedup.PART_RUNS, 2])  # few: cut into pieces, sorted in parts
+def test_repeated_strings_equal_brute_force(spark, monkeypatch, part_runs):
+    monkeypatch.setattr(substring_dedup, "PART_RUNS", part_runs)
     texts = {i: (t or "").encode() for i, t in invented_texts(9)}
     seen = Counter(t[i:i + LENGTH] for t in texts.values() for i in range(len(t) - LENGTH + 1))
     expected = {}

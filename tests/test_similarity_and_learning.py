@@ -86,3 +86,15 @@ def test_article_clusters_cover_rows_with_terms(spark, data_root):
     assert len({r.row_id for r in rows}) == len(rows)
     assert {r.cluster for r in rows} <= set(range(5))
     assert len(rows) == articles.doc_lengths(spark, base).where("total > 0").count()
+
+
+def test_articles_that_share_rare_terms_only_are_not_compared(spark):
+    # Made-up term sets: 40 of 200 terms in common, and one set with 10 terms exchanged.
+    common = [f"common{i}" for i in range(40)]
+    sets = [common + [f"own{n}x{i}" for i in range(160)] for n in range(40)]
+    sets.append(sets[0][:-10] + [f"new{i}" for i in range(10)])
+    hashed = spark.createDataFrame(list(enumerate(sets)), "id long, terms array<string>").select(
+        "id", F.transform("terms", lambda x: F.xxhash64(x)).alias("hashes"))
+    bands = hashed.mapInArrow(similarity.band_keys, "id long, band long")
+    met = bands.groupBy("band").agg(F.sort_array(F.collect_set("id")).alias("ids")).where(F.size("ids") > 1)
+    assert [r.ids for r in met.select("ids").distinct().collect()] == [[0, 40]]

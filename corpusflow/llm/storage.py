@@ -2,17 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from corpusflow.sources.tables import stored
 
-from corpusflow.session import new_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared folder and return it as read back.
-
-    Later steps then start from files that outlive any executor instead of
-    repeating the work, and see the exact sizes of what they join.
-    """
-    path = new_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

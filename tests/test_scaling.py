@@ -38,3 +38,10 @@ def test_crowded_names_are_put_together_from_pieces(spark, base, monkeypatch):
 
 def test_postings_stay_where_their_texts_are(spark, base):
     assert "SortMergeJoin" not in plan(articles.article_scores(spark, base))
+
+
+def test_payloads_are_numbered_without_their_documents(spark, monkeypatch):
+    columns, number = [], documents.dense_index
+    monkeypatch.setattr(documents, "dense_index", lambda df, key: columns.extend(df.columns) or number(df, key))
+    docs = spark.createDataFrame([("a", "{}"), (None, "[]")], "docName STRING, doc_json STRING")
+    assert [r.docs_in_batch for r in documents.bulk_payloads(docs).collect()] == [2] and columns == ["docName"]

@@ -45,3 +45,12 @@ def test_payloads_are_numbered_without_their_documents(spark, monkeypatch):
     monkeypatch.setattr(documents, "dense_index", lambda df, key: columns.extend(df.columns) or number(df, key))
     docs = spark.createDataFrame([("a", "{}"), (None, "[]")], "docName STRING, doc_json STRING")
     assert [r.docs_in_batch for r in documents.bulk_payloads(docs).collect()] == [2] and columns == ["docName"]
+
+
+def test_only_the_best_records_of_a_search_leave_a_task():
+    postings = pa.table({"term": ["cat", "cat", "cat", "dog"], "row_id": [5, 3, 9, 9], "docName": ["e", "c", "i", "i"],
+                         "score": [1.0, 1.0, 0.5, 2.0]})
+    searches = pa.table({"id": [1, 2, 3], "terms": [["cat", "dog"], ["fox"], ["cat"]]})
+    found = search_index.best_records(2)(postings, searches).to_pylist()
+    assert [tuple(r.values()) for r in found] == [
+        (1, 9, "i", 2.5, 2), (1, 3, "c", 1.0, 1), (3, 3, "c", 1.0, 1), (3, 5, "e", 1.0, 1)]

@@ -20,7 +20,7 @@ from corpusflow.plans import views as view_jobs
 from corpusflow.plans.articles import SQL_TERMS, utc_day
 from corpusflow.session import new_dir
 from corpusflow.sources import views
-from corpusflow.sources.tables import read_table
+from corpusflow.sources.tables import dealt, read_table, stored
 from corpusflow.streaming.common import batch_writer, read_batches, run_available, table_stream
 
 
@@ -230,9 +230,15 @@ def live_articles(spark: SparkSession, export: DataFrame, out_dir: str) -> DataF
 
 
 def live_vectors(live_docs: DataFrame, corpus_size: int = REFERENCE_CORPUS_SIZE) -> DataFrame:
-    """One vector per live document; df over the live documents."""
-    bags = tfidf.term_bags(live_docs.select("_id", "docName", "text"), ["_id", "docName"])
-    return tfidf.vectors(tfidf.scored_postings(bags, corpus_size), ["_id", "docName"])
+    """One vector per live document; df over the live documents.
+
+    Documents are merged once, and their texts are dealt out by id, so that a vector
+    is built where its text lies.
+    """
+    live_docs = stored(live_docs.select("_id", "docName", "text"), "live-documents")
+    bags = tfidf.term_bags(dealt(live_docs, "_id"), ["_id", "docName"])
+    frequency = stored(tfidf.doc_frequency(tfidf.term_bags(live_docs, ["_id"])), "term-frequency")
+    return tfidf.vectors(tfidf.scored_postings(bags, corpus_size, frequency), ["_id", "docName"])
 
 
 def incremental_tfidf_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -54,3 +54,8 @@ def test_only_the_best_records_of_a_search_leave_a_task():
     found = search_index.best_records(2)(postings, searches).to_pylist()
     assert [tuple(r.values()) for r in found] == [
         (1, 9, "i", 2.5, 2), (1, 3, "c", 1.0, 1), (3, 3, "c", 1.0, 1), (3, 5, "e", 1.0, 1)]
+
+
+def test_live_vectors_are_built_where_their_texts_are(spark):
+    live = spark.createDataFrame(ROWS, SCHEMA)
+    assert "SortMergeJoin" not in plan(streams.live_vectors(live))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.text import group_of_name, terms
+from corpusflow.sources.tables import stored
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,7 @@ def train_group_classifier(rows: DataFrame, model_dir: str | None = None,
     class probability) and is_training. Accuracy is measured on the
     evaluation rows. The fitted pipeline is saved to ``model_dir`` if given.
     """
-    data = labelled_rows(rows)
+    data = stored(labelled_rows(rows), "labelled-rows")  # every step of the fit reads the terms again
     train = data.where("is_training")
 
     def pipeline(mode: str, threshold: float) -> Pipeline:
@@ -111,8 +112,8 @@ def cluster_articles(rows: DataFrame, k: int = 20, max_iter: int = 1000, seed: i
     cluster); it stops when no centre moves more than ``tol`` and fails if
     that takes more than ``max_iter`` passes. Returns row_id, docName and cluster.
     """
-    data = (rows.select("row_id", "docName", terms("text").alias("terms"))
-            .where(F.size("terms") > 0))
+    data = stored(rows.select("row_id", "docName", terms("text").alias("terms"))
+                  .where(F.size("terms") > 0), "article-terms")
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=NUM_FEATURES),
         IDF(inputCol="tf", outputCol="tfidf"),

@@ -59,3 +59,18 @@ def test_only_the_best_records_of_a_search_leave_a_task():
 def test_live_vectors_are_built_where_their_texts_are(spark):
     live = spark.createDataFrame(ROWS, SCHEMA)
     assert "SortMergeJoin" not in plan(streams.live_vectors(live))
+
+
+@pytest.mark.parametrize("learn", [learning.cluster_articles, learning.train_group_classifier])
+def test_learning_reads_each_text_once(spark, learn):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    rows = spark.createDataFrame([(i, None, f"{'xy'[i // 2 % 2]}/{i}", f"cat dog{i} bird{i % 3}") for i in range(40)], SCHEMA)
+    found = learn(rows.withColumn("text", counted.asNondeterministic()("text")))
+    assert (found if learn is learning.cluster_articles else found.predictions).count() == 40
+    assert read.value == 40

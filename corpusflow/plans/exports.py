@@ -7,13 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpusflow.functions.text import generation
+from corpusflow.functions.text import REFERENCE_CORPUS_SIZE, generation, terms
 from corpusflow.operators.documents import WRITE_BUCKETS
 from corpusflow.operators.ranking import dense_index, ordered_index
+from corpusflow.operators.tfidf import scored_postings, term_bags, vectors
 from corpusflow.plans import dumps, views
-from corpusflow.plans.articles import article_scores
+from corpusflow.plans.articles import stored_frequency
 from corpusflow.session import new_dir
-from corpusflow.sources.tables import articles
+from corpusflow.sources.tables import articles, dealt, stored
 from corpusflow.sources.versioned import read_latest, write_version
 
 PAGE_DOCUMENTS = 100
@@ -21,6 +22,8 @@ PAGE_DOCUMENTS = 100
 PART_ENTRIES = 100_000
 #: A name's rows are numbered in so many pieces, so that a name with very many rows is shared by many tasks.
 PIECES = 1024
+#: Tasks that may write to one group.
+SLOTS = 32
 
 
 def key_range_pages(spark: SparkSession, base_dir: str, page_size: int = PAGE_DOCUMENTS) -> DataFrame:
@@ -56,19 +59,33 @@ def bucketed_write(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """
     out_dir = out_dir or new_dir(spark, "vector-groups")
     name = F.coalesce(F.concat(F.lit("s"), F.col("docName")), F.lit("n"))  # null is a name of its own
-    scored = article_scores(spark, base_dir).select("docName", name.alias("name"), "row_id", "term", "score")
+    rows = articles(spark, base_dir, ["row_id", "docName", "text"], spread_rows=False).withColumn("name", name)
+    size = F.sum(F.size(F.array_distinct(terms("text"))))
+    last = F.floor((F.col("size") - 1) / part_entries).cast("int")
+    documents = rows.groupBy("name").agg(size.alias("size")).where("size > 0").select(
+        "name", (last > 0).alias("long"), F.explode(F.sequence(F.lit(0), last)).alias("part"))
+    groups = stored(dense_index(documents.withColumn("document", F.struct("name", "part")), "document").select(
+        "name", "part", "long", F.pmod(F.col("doc_index"), F.lit(buckets)).cast("int").alias("bucket")), "vector-places")
+    frequency = stored_frequency(spark, base_dir)
+
+    def scored(some: DataFrame, keys: list[str]) -> DataFrame:
+        return scored_postings(term_bags(some, keys), REFERENCE_CORPUS_SIZE, frequency)
+
+    # The texts of a document that takes a whole name meet where its group is written.
+    place = ["bucket", "slot", "name", "docName"]
+    whole = rows.join(groups.where("not long").select("name", "bucket"), "name").withColumn(
+        "slot", F.pmod(F.xxhash64("name"), F.lit(SLOTS)))
+    short = vectors(scored(dealt(whole, "bucket", "slot"), place), place).select(
+        "docName", F.lit(0).alias("part"), F.size("values").cast("long").alias("entries"), "values", "bucket")
+    cut = dealt(rows.join(groups.where("long").select("name").distinct(), "name", "left_semi"), "row_id")
     part = F.floor(F.col("entry") / part_entries).cast("int")
-    vectors = numbered_entries(scored).groupBy("name", "docName", part.alias("part")).agg(
+    long = numbered_entries(scored(cut, ["row_id", "name", "docName"])).groupBy("name", "docName", part.alias("part")).agg(
         F.count(F.lit(1)).alias("entries"),
         F.collect_list(F.struct(F.col("term").alias("string"), F.col("score").alias("value"))).alias("values"))
-    last = F.floor((F.count(F.lit(1)) - 1) / part_entries).cast("int")
-    documents = scored.groupBy("name").agg(F.sequence(F.lit(0), last).alias("parts")).select(
-        "name", F.explode("parts").alias("part")).withColumn("document", F.struct("name", "part"))
-    groups = dense_index(documents, "document").select(
-        "name", "part", F.pmod(F.col("doc_index"), F.lit(buckets)).cast("int").alias("bucket"))
-    rows = vectors.join(groups, ["name", "part"]).select("docName", "part", "entries", "values", "bucket")
-    rows.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(out_dir)
-    return spark.read.schema(rows.schema).parquet(out_dir).select("docName", "part", "bucket", "entries", "values")
+    parts = long.join(groups, ["name", "part"]).select("docName", "part", "entries", "values", "bucket")
+    written = short.union(parts.hint("rebalance", "bucket"))
+    written.write.mode("errorifexists").partitionBy("bucket").parquet(out_dir)
+    return spark.read.schema(written.schema).parquet(out_dir).select("docName", "part", "bucket", "entries", "values")
 
 
 def text_of(value: Column, name: str) -> Column:

@@ -74,3 +74,11 @@ def test_learning_reads_each_text_once(spark, learn):
     found = learn(rows.withColumn("text", counted.asNondeterministic()("text")))
     assert (found if learn is learning.cluster_articles else found.predictions).count() == 40
     assert read.value == 40
+
+
+def test_only_long_vectors_are_numbered(spark, base, monkeypatch):
+    numbered, number = [], exports.numbered_entries
+    monkeypatch.setattr(exports, "numbered_entries", lambda scored: numbered.append(scored) or number(scored))
+    found = exports.bucketed_write(spark, base, f"{base}/groups", part_entries=10).collect()
+    assert {r.docName for r in numbered[0].select("docName").collect()} == {"shared", None}
+    assert sorted(r.part for r in found if r.docName == "shared") == [0, 1, 2]

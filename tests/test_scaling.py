@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpusflow.operators import documents, learning, search_index
+from corpusflow.operators import documents, learning, search_index, similarity, tfidf
 from corpusflow.plans import articles, exports
 from corpusflow.streaming import jobs as streams
 
@@ -82,3 +82,15 @@ def test_only_long_vectors_are_numbered(spark, base, monkeypatch):
     found = exports.bucketed_write(spark, base, f"{base}/groups", part_entries=10).collect()
     assert {r.docName for r in numbered[0].select("docName").collect()} == {"shared", None}
     assert sorted(r.part for r in found if r.docName == "shared") == [0, 1, 2]
+
+
+def test_similar_vectors_are_paired_by_number(spark, monkeypatch):
+    types, pair = [], similarity.cosine_pairs
+    monkeypatch.setattr(similarity, "cosine_pairs", lambda vectors, *rest: types.append(
+        dict(vectors.dtypes)["vec_key"]) or pair(vectors, *rest))
+    texts = ["red fox ran", "red fox ran", "red fox ran off", "blue whale"]
+    rows = spark.createDataFrame([(i, None, None, t) for i, t in enumerate(texts)], SCHEMA)
+    found = similarity.nearest_rows(tfidf.scored_postings(tfidf.term_bags(rows, ["row_id"]))).collect()
+    assert sorted((r.row_id, r.rank, r.neighbour_id) for r in found) == [
+        (0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2), (2, 1, 0), (2, 2, 1)]
+    assert types == ["bigint"]

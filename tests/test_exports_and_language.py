@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from corpusflow.operators import search_index
@@ -174,3 +175,11 @@ def test_topics_are_mixtures_and_repeat(spark, data_root):
     assert all((r.topic is None) == (len(set(r.mixture)) == 1) or r.mixture[r.topic] == max(r.mixture) for r in first.values())
     assert {i: r.topic for i, r in first.items()} == {i: r.topic for i, r in again.items()}
     assert all(math.isclose(x, y, rel_tol=1e-6) for i, r in first.items() for x, y in zip(r.mixture, again[i].mixture))
+
+
+def test_topics_make_no_array_as_long_as_the_vocabulary(spark, data_root, monkeypatch):
+    # Only the shares of the few topics may become arrays.
+    turned = []
+    monkeypatch.setattr(language, "vector_to_array", lambda c: turned.append(c) or vector_to_array(c))
+    rows = language.article_topics(spark, f"{data_root}/sf0.001", topics=3, iterations=1).collect()
+    assert turned == ["topicDistribution"] and any(r.topic is not None for r in rows)

@@ -112,10 +112,12 @@ def cluster_articles(rows: DataFrame, k: int = 20, max_iter: int = 1000, seed: i
     cluster); it stops when no centre moves more than ``tol`` and fails if
     that takes more than ``max_iter`` passes. Returns row_id, docName and cluster.
     """
-    data = stored(rows.select("row_id", "docName", terms("text").alias("terms"))
-                  .where(F.size("terms") > 0), "article-terms")
+    hashed = HashingTF(inputCol="terms", outputCol="tf", numFeatures=NUM_FEATURES).transform(
+        rows.select("row_id", "docName", terms("text").alias("terms")))
+    # Every step of the fit reads the vectors again. A filter before this would cut the texts into terms twice.
+    data = stored(hashed.select("row_id", "docName", "tf", (F.size("terms") > 0).alias("has_terms")),
+                  "article-vectors").where("has_terms")
     pipeline = Pipeline(stages=[
-        HashingTF(inputCol="terms", outputCol="tf", numFeatures=NUM_FEATURES),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
         KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import duckdb_rows
 from corpusflow.operators import learning, similarity
 from corpusflow.plans import articles
+from corpusflow.sources.tables import stored
 
 
 def _base(data_root, scale):
@@ -88,6 +89,17 @@ def test_article_clusters_cover_rows_with_terms(spark, data_root):
     assert len(rows) == articles.doc_lengths(spark, base).where("total > 0").count()
 
 
+def test_clustering_hashes_terms_once(spark, monkeypatch):
+    # Made-up rows; all steps of the fit start from what is stored here.
+    kept = []
+    monkeypatch.setattr(learning, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    texts = ["apple pear plum", "apple pear fig", "iron zinc lead", "iron zinc tin", "", None, "a b"]
+    rows = spark.createDataFrame([(i, "n", t) for i, t in enumerate(texts)], "row_id long, docName string, text string")
+    found = {r.row_id: r.cluster for r in learning.cluster_articles(rows, k=2).collect()}
+    assert set(found) == {0, 1, 2, 3}
+    assert [df.columns for df in kept] == [["row_id", "docName", "tf", "has_terms"]]
+
+
 def test_articles_that_share_rare_terms_only_are_not_compared(spark):
     # Made-up term sets: 40 of 200 terms in common, and one set with 10 terms exchanged.
     common = [f"common{i}" for i in range(40)]

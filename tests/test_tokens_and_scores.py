@@ -150,3 +150,12 @@ def test_doc_ids_buckets_and_payloads(spark):
     assert sorted(r["docs_in_batch"] for r in payloads) == [51, 100, 100]
     packed = [d["n"] for r in payloads for d in json.loads(r["payload"])["docs"]]
     assert sorted(packed) == sorted([f"n{i}" for i in range(250)] + ["null"])
+
+
+def test_usual_scores_are_written_without_taking_digits_apart(monkeypatch):
+    values = [n * 18828 / total / df for n in (1, 2, 7) for total in (3, 90, 411) for df in (1, 6, 7000)]
+    values += [0.001, 0.0012, 0.5, 0.002, 2.0, 2e6, 9999999.0, 1e7, 2e-3, 123456.789]
+    composed, seen = formats._composed, []
+    monkeypatch.setattr(formats, "_composed", lambda x: seen.append(x) or composed(x))
+    assert [formats.java_double_string(x) for x in values] == [composed(x) for x in values]
+    assert all(len(repr(x)) <= 6 or not 1e-3 <= x < 1e7 for x in seen)
